@@ -92,12 +92,13 @@ def compare_counts(combined: DataFrame, min_age: int = MIN_AGE) -> DataFrame:
 def share_within(df: DataFrame, by: Sequence[str], value: str = "num_people", name: str = "prop") -> DataFrame:
     """Each row's share of its group total; NULL for the whole group if a value is NULL or the total is 0.
 
-    Group keys are compared NULL-safely.
+    The totals are a grouped aggregate joined back on the group keys, compared NULL-safely.
     """
-    totals = df.groupBy(*by).agg(strict_sum(value).alias("_total"))
-    cond = [df[k].eqNullSafe(totals[k]) for k in by]
+    keys = [f"_by_{k}" for k in by]
+    totals = df.groupBy(*[F.col(k).alias(t) for k, t in zip(by, keys)]).agg(strict_sum(value).alias("_total"))
+    cond = [F.col(k).eqNullSafe(F.col(t)) for k, t in zip(by, keys)]
     j = df.join(totals, cond)
-    return j.select(*[df[c] for c in df.columns], safe_share(df[value], F.col("_total")).alias(name))
+    return j.select(*df.columns, safe_share(F.col(value), F.col("_total")).alias(name))
 
 
 def age_profile(combined: DataFrame, min_age: int = MIN_AGE) -> DataFrame:

@@ -65,7 +65,9 @@ def paired_months_all(snapshots: DataFrame, months: int = 12, t1_months: DataFra
     """``paired_months`` for every comparable t1 at once (or for the t1 values in ``t1_months``)."""
     _check_months(months)
     valid = valid_snapshots(snapshots)
-    targets = t1_months if t1_months is not None else comparable_months(snapshots, months)
+    targets = comparable_months(snapshots, months)
+    if t1_months is not None:
+        targets = targets.join(t1_months.select("t1"), "t1", "left_semi")
     roles = valid.select(
         "*",
         F.explode(

@@ -53,6 +53,19 @@ def registry_population(snapshots: DataFrame, period: dt.date | str = "2023-06-0
     return filled.select(F.lit("population").alias("event"), "state_name", "age", "area", "num_people")
 
 
+def sorted_population(population: DataFrame) -> DataFrame:
+    """Population rows numbered in published order: area, age, then segment, NULLs last."""
+    from popflow.operators.compare import number_rows
+
+    order = [
+        F.col("area").asc_nulls_last(),
+        F.col("age").asc_nulls_last(),
+        F.col("state_name").asc_nulls_last(),
+    ]
+    numbered = number_rows(population, order)
+    return numbered.select("position", "event", "state_name", "age", "area", "num_people")
+
+
 def count_events(moves: DataFrame, keys: tuple[str, ...] = (), uplift: float = 1.0) -> DataFrame:
     """Movement rows other than stayers counted per event, segment, age and area (plus ``keys``)."""
     flows = moves.where(F.col("status") != "stayer").withColumn("event", status_to_event("status"))
@@ -214,10 +227,12 @@ def state_transitions(snapshots: DataFrame, t1: dt.date | str = "2023-06-01", mo
     g = pairs.groupBy(
         F.col("r1.area").alias("area"), F.col("r0.state_name").alias("state_t0"), F.col("r1.state_name").alias("state_t1")
     ).agg(F.count(F.lit(1)).alias("n_people"))
-    totals = g.groupBy("area", "state_t0").agg(F.sum("n_people").alias("total"))
-    cond = (g["area"] == totals["area"]) & g["state_t0"].eqNullSafe(totals["state_t0"])
+    totals = g.groupBy(F.col("area").alias("t_area"), F.col("state_t0").alias("t_state")).agg(
+        F.sum("n_people").alias("total")
+    )
+    cond = (F.col("area") == F.col("t_area")) & F.col("state_t0").eqNullSafe(F.col("t_state"))
     return g.join(totals, cond).select(
-        g["area"], g["state_t0"], "state_t1", "n_people", (F.col("n_people") / F.col("total")).alias("share")
+        "area", "state_t0", "state_t1", "n_people", (F.col("n_people") / F.col("total")).alias("share")
     )
 
 

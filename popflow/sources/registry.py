@@ -18,6 +18,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from popflow.sources.tables import SNAPSHOT_SCHEMA
+
+# The curated table has the columns and types of the raw feed.
+CURATED_SCHEMA = SNAPSHOT_SCHEMA
+
 SNAPSHOT_COLUMNS = (
     "attribute_period",
     "person_id",
