@@ -369,3 +369,20 @@ def registry_vs_official_flows(spark: SparkSession, tables_dir: str) -> DataFram
     return flows.registry_vs_official_flows(
         registry_internal_moves(spark, tables_dir), flows.checked_od_moves(od(spark, tables_dir)), lookup(spark, tables_dir)
     )
+
+
+# Population-model inputs -------------------------------------------------------------------------
+
+
+def migration_rate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from popflow.operators import models
+
+    return models.migration_rate_model(
+        raw_snapshots(spark, tables_dir), curated_deaths(spark, tables_dir), curated_status(spark, tables_dir), T1, MONTHS
+    )
+
+
+def bootstrap_profile_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from popflow.operators import models
+
+    return models.bootstrap_profile_intervals(migrant_records(spark, tables_dir))
