@@ -1,9 +1,9 @@
 """Internal moves between areas: the origin-destination matrix around a focus set of areas.
 
-The matrix has one row per (origin, destination, sex) and one column per single year of age. Sums
-over the age columns are taken while the data is still wide (one grouped aggregate, combined
-map-side), and only the small collapsed result is turned into long rows, so the unpivot never
-multiplies the national matrix by ninety-one. Focus sets and the code-to-name lookup are tiny
+The matrix has one row per (origin, destination, sex) and one column per single year of age. Rows
+are filtered to the focus set and labelled while still wide; the age columns are then unpivoted
+and summed by one grouped aggregate whose map-side partial step reduces every task's rows to one
+per group and age before anything is shuffled. Focus sets and the code-to-name lookup are tiny
 dimensions and are broadcast; every other step is a grouped aggregate on the matrix itself.
 """
 
@@ -53,28 +53,28 @@ def _mark_focus(od: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
-def collapsed_flows(od: DataFrame, lookup: DataFrame, other: str = OTHER_INTERNAL) -> DataFrame:
-    """Flows touching the focus set, non-focus endpoints collapsed to one label, age columns summed.
+def long_cells(od: DataFrame, keys: tuple[str, ...] = ("outla", "inla", "sex")) -> DataFrame:
+    """One row per matrix cell: ``keys``, ``age_group`` (the column name) and ``count``, NULLs kept."""
+    return od.unpivot(list(keys), age_columns(od), "age_group", "count")
 
-    One row per (outla_group, inla_group) with every age column kept wide; a NULL cell makes its
-    column's sum NULL.
+
+def od_long_flows(od: DataFrame, lookup: DataFrame, other: str = OTHER_INTERNAL) -> DataFrame:
+    """Flows touching the focus set as long rows ``(outla_group, inla_group, age_group, count)``.
+
+    Non-focus endpoints are collapsed to one label and each age is summed over sex and collapsed
+    endpoints, NULL if any summand is NULL. Rows are filtered and labelled while still wide, then
+    unpivoted; the partial aggregate before the shuffle collapses them to one row per group and
+    age in every task.
     """
-    ages = age_columns(od)
     marked = _mark_focus(od, lookup).where(F.col("out_focus") | F.col("in_focus"))
     grouped = marked.select(
         F.when(F.col("out_focus"), F.col("outla")).otherwise(F.lit(other)).alias("outla_group"),
         F.when(F.col("in_focus"), F.col("inla")).otherwise(F.lit(other)).alias("inla_group"),
-        *ages,
+        *age_columns(od),
     )
-    return grouped.groupBy("outla_group", "inla_group").agg(*[strict_sum(c).alias(c) for c in ages])
-
-
-def od_long_flows(od: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Collapsed focus flows as long rows ``(outla_group, inla_group, age_group, count)``, NULLs kept."""
-    wide = collapsed_flows(od, lookup)
-    ages = age_columns(od)
-    return wide.unpivot(["outla_group", "inla_group"], ages, "age_group", "count").select(
-        "outla_group", "inla_group", "age_group", F.col("count").cast("double").alias("count")
+    cells = long_cells(grouped, ("outla_group", "inla_group"))
+    return cells.groupBy("outla_group", "inla_group", "age_group").agg(
+        strict_sum(F.col("count").cast("double")).alias("count")
     )
 
 
@@ -272,14 +272,15 @@ BLOCKING_PROBLEMS = ("self_flow", "negative", "duplicate_key")
 
 
 def validate_od_moves(od: DataFrame) -> DataFrame:
-    """Structural problems per (outla, inla, sex): self flows, negative cells, NULL cells, repeated keys."""
-    ages = age_columns(od)
-    n_neg = sum((F.coalesce(F.col(c) < 0, F.lit(False))).cast("long") for c in ages)
-    n_null = sum(F.col(c).isNull().cast("long") for c in ages)
-    g = od.groupBy("outla", "inla", "sex").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum(n_neg).alias("n_negative"),
-        F.sum(n_null).alias("n_null"),
+    """Structural problems per (outla, inla, sex): self flows, negative cells, NULL cells, repeated keys.
+
+    Counted over the matrix's cells in long form, one grouped aggregate keyed by (outla, inla, sex).
+    """
+    n_ages = len(age_columns(od))
+    g = long_cells(od).groupBy("outla", "inla", "sex").agg(
+        (F.count(F.lit(1)) / F.lit(n_ages)).cast("long").alias("n_rows"),
+        F.count(F.when(F.col("count") < 0, 1)).alias("n_negative"),
+        F.count(F.when(F.col("count").isNull(), 1)).alias("n_null"),
     )
     problems = F.filter(
         F.array(
