@@ -1,4 +1,4 @@
-"""Which reference SQL states each job's result, and a comparison of a Spark result with it."""
+"""Which SQL statement states each job's result, and a comparison of a Spark result with it."""
 
 from __future__ import annotations
 
