@@ -3,13 +3,17 @@
 All counts are grouped aggregates with map-side partial counting. The population is completed to
 the grid of observed segment, age and area values; the grid's size is the product of those three
 small dimensions (not of the number of people), and it is built from one aggregated row.
+
+The population at t1 and the flows since t0 come out of one classification of people: stayers,
+immigrants and births are exactly the people registered at t1, so one grouped count over the
+movement rows yields every cell, and the snapshots are scanned and shuffled by person once.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from popflow.functions.columns import status_to_event
@@ -21,15 +25,22 @@ from popflow.operators.movements import (
     person_movements,
 )
 from popflow.sources.registry import as_date, curate_snapshots, shift_months
+from popflow.sources.tables import materialise
 
 ADJUSTED_METHOD = "removing known missing GP practices"
 
 
-def complete_grid(counts: DataFrame, dims: tuple[str, ...], value: str, fill: float = 0.0) -> DataFrame:
+def complete_grid(
+    counts: DataFrame, dims: tuple[str, ...], value: str, fill: float = 0.0, materialised: bool = False
+) -> DataFrame:
     """Add every missing combination of the observed values of ``dims`` with ``value`` = ``fill``.
 
-    A NULL is a dimension value like any other. Existing NULL values are filled too.
+    A NULL is a dimension value like any other. Existing NULL values are filled too. ``counts`` is
+    read twice (for the observed values and for the join), so unless the caller says it is already
+    ``materialised`` it is saved once first; its size is at most that of the grid.
     """
+    if not materialised:
+        counts = materialise(counts)
     sets = counts.agg(*[F.collect_set(F.struct(F.col(d).alias("v"))).alias(f"{d}_set") for d in dims])
     grid = sets
     for d in dims:
@@ -110,18 +121,93 @@ def events_by_age(event_counts: DataFrame) -> DataFrame:
     return event_counts.groupBy("area", "event", "age").agg(F.sum("num_people").alias("num_people"))
 
 
+POPULATION_STATUSES = ("stayer", "immigrant", "birth")
+MIGRANT_STATUSES = ("immigrant", "emigrant")
+
+
+def registry_cells(moves: DataFrame, adjusted_min_age: int | None = None) -> DataFrame:
+    """Population at t1, the flows since t0 and, optionally, the coverage-adjusted migrations, in one count.
+
+    ``moves`` are movement rows for all ages. Each row feeds up to three cells, told apart by
+    ``source``: ``registry`` ``population`` (people present at t1), ``registry`` flow events (every
+    status but stayer) and, when ``adjusted_min_age`` is given, ``adjusted`` migrations (migrants of
+    that age and over whose move is not explained by a non-reporting practice; ``moves`` must then
+    carry ``migrant_data_status``). Columns: source, event, state_name, age, area, n (people).
+    """
+    s = F.col("status")
+
+    def cell(source: str, event: Column) -> Column:
+        return F.struct(F.lit(source).alias("source"), event.alias("event"))
+
+    labels = [
+        F.when(s.isin(*POPULATION_STATUSES), cell("registry", F.lit("population"))),
+        F.when(s != "stayer", cell("registry", status_to_event(s))),
+    ]
+    if adjusted_min_age is not None:
+        kept = s.isin(*MIGRANT_STATUSES) & (F.col("age") >= adjusted_min_age) & (F.col("migrant_data_status") != "missing")
+        labels.append(F.when(kept, cell("adjusted", status_to_event(s))))
+    exploded = moves.select(
+        F.explode(F.filter(F.array(*labels), lambda x: x.isNotNull())).alias("c"), "state_name", "age", "area"
+    )
+    return exploded.groupBy(F.col("c.source").alias("source"), F.col("c.event").alias("event"), "state_name", "age", "area").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
+def _events_from_cells(cells: DataFrame, year: int, uplift: float) -> DataFrame:
+    reg = cells.where(F.col("source") == "registry").withColumn("num_people", F.col("n") * F.lit(float(uplift)))
+    pop = complete_grid(
+        reg.where(F.col("event") == "population").select("state_name", "age", "area", "num_people"),
+        ("state_name", "age", "area"),
+        "num_people",
+        materialised=True,
+    ).withColumn("event", F.lit("population"))
+    flows = reg.where(F.col("event") != "population").select("event", "state_name", "age", "area", "num_people")
+    return (
+        pop.unionByName(flows)
+        .withColumn("year", F.lit(year))
+        .select("event", "state_name", "age", "num_people", "area", "year")
+    )
+
+
 def registry_events(
     snapshots: DataFrame, deaths: DataFrame, t1: dt.date | str = "2023-06-01", months: int = 12, uplift: float = 1.0
 ) -> DataFrame:
     """Zero-filled population at t1 stacked with the (not zero-filled) flows since t0, with ``year``."""
     t1 = as_date(t1)
-    pop = registry_population(snapshots, t1, uplift)
-    flows = registry_event_counts(snapshots, deaths, t1, months, uplift)
-    return (
-        pop.unionByName(flows, allowMissingColumns=True)
-        .withColumn("year", F.lit(t1.year))
-        .select("event", "state_name", "age", "num_people", "area", "year")
+    moves = movements_from_pairs(paired_months(snapshots, t1, months), deaths, 0)
+    cells = materialise(registry_cells(moves))
+    return _events_from_cells(cells, t1.year, uplift)
+
+
+def registry_sources(
+    snapshots: DataFrame,
+    deaths: DataFrame,
+    status: DataFrame,
+    t1: dt.date | str = "2023-06-01",
+    months: int = 12,
+    min_age: int = 17,
+    uplift: float = 1.0,
+) -> tuple[DataFrame, DataFrame]:
+    """``registry_events`` and ``adjusted_migrations`` from one classification of people.
+
+    Both tables come from the same movement rows (practice statuses attached by broadcast joins to
+    the month-and-practice status table), counted once and saved, so the person-level snapshots
+    are scanned and shuffled once for both.
+    """
+    t1 = as_date(t1)
+    moves = attach_site_status(movements_from_pairs(paired_months(snapshots, t1, months), deaths, 0), status)
+    cells = materialise(registry_cells(moves, adjusted_min_age=min_age))
+    adjusted = cells.where(F.col("source") == "adjusted").select(
+        "event",
+        "state_name",
+        "age",
+        "area",
+        F.col("n").alias("num_people"),
+        F.lit(t1.year).alias("year"),
+        F.lit(ADJUSTED_METHOD).alias("method"),
     )
+    return _events_from_cells(cells, t1.year, uplift), adjusted
 
 
 def registry_balance_check(

@@ -254,13 +254,10 @@ def coverage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def combine_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return compare.combine_sources(
-        official_events(spark, tables_dir),
-        registry_events(spark, tables_dir),
-        adjusted_migrations(spark, tables_dir),
-        lookup(spark, tables_dir),
-        YEAR,
+    events, adjusted = registry.registry_sources(
+        raw_snapshots(spark, tables_dir), curated_deaths(spark, tables_dir), curated_status(spark, tables_dir), T1, MONTHS
     )
+    return compare.combine_sources(official_events(spark, tables_dir), events, adjusted, lookup(spark, tables_dir), YEAR)
 
 
 def combined(spark: SparkSession, tables_dir: str) -> DataFrame:

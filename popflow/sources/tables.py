@@ -182,3 +182,14 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     import uuid
 
     return os.path.join(work_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved in the shared work folder, with its lineage cut.
+
+    For small aggregated tables that a plan reads more than once: without it, every read would
+    recompute the aggregate from the person-level inputs, scan and shuffle included.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
