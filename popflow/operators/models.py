@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from popflow.functions.columns import decade_band, five_year_band, safe_share
 from popflow.operators.compare import ADJUSTED, REGISTRY
 from popflow.operators.movements import attach_site_status, movements_from_pairs, paired_months
+from popflow.sources.tables import materialise
 
 # The replicate draws run on the executors with this module's code shipped alongside.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -56,12 +57,10 @@ def people_at_risk(
     emigration. Age, segment and practice are those at t0.
     """
     pairs = paired_months(snapshots, t1, months).where(F.col("r0").isNotNull())
-    moves = movements_from_pairs(pairs, deaths, 0)
+    moves = movements_from_pairs(pairs, deaths, 0, keep_t0=True)
     from_t0 = moves.where(F.col("status").isin("stayer", "emigrant", "death"))
     flagged = attach_site_status(from_t0, status)
-    at_risk = flagged.where(F.col("status") != "death")
-    t0_rows = pairs.select("person_id", F.col("r0.age").alias("age_t0"), F.col("r0.state_name").alias("state_t0"))
-    out = at_risk.join(t0_rows, "person_id").select(
+    out = flagged.where(F.col("status") != "death").select(
         "person_id",
         "area",
         F.col("age_t0").alias("age"),
@@ -85,10 +84,14 @@ def fit_emigration_rates(people: DataFrame, prior_weight: float = PRIOR_WEIGHT)
     """Smoothed yearly emigration rates at every level of the hierarchy, coarsest first.
 
     Each level's table holds its keys with ``n_at_risk``, ``n_emigrated`` and ``rate``; a cell's
-    rate is ``(emigrated + prior_weight * parent rate) / (at risk + prior_weight)``.
+    rate is ``(emigrated + prior_weight * parent rate) / (at risk + prior_weight)``. The finest
+    cells (bounded by areas, bands, segments and practices) are counted once and saved, since every
+    level is summed from them.
     """
     finest = LEVELS[-1]
-    cells = _keyed(people).groupBy(*finest).agg(F.count(F.lit(1)).alias("n"), F.sum("emigrated").alias("e"))
+    cells = materialise(
+        _keyed(people).groupBy(*finest).agg(F.count(F.lit(1)).alias("n"), F.sum("emigrated").alias("e"))
+    )
     total = cells.agg(F.sum("n").alias("n"), F.sum("e").alias("e"))
     parent = total.select(safe_share(F.col("e").cast("double"), F.col("n")).alias("rate"), F.lit(1).alias("_one"))
     parent_keys: tuple[str, ...] = ()

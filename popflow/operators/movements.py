@@ -88,11 +88,12 @@ def paired_months_all(snapshots: DataFrame, months: int = 12, t1_months: DataFra
     )
 
 
-def movements_from_pairs(pairs: DataFrame, deaths: DataFrame, min_age: int = 0) -> DataFrame:
+def movements_from_pairs(pairs: DataFrame, deaths: DataFrame, min_age: int = 0, keep_t0: bool = False) -> DataFrame:
     """Movement rows from paired extractions and curated deaths.
 
     Columns: t1, t0, person_id, area, status, state_name, age, emigrant_practice_code (the
-    person's practice at t0, in any area) and immigrant_practice_code (at t1).
+    person's practice at t0, in any area) and immigrant_practice_code (at t1); with ``keep_t0``
+    also age_t0 and state_t0, the person's age and segment at t0 (NULL if absent then).
     """
     d = deaths.select("person_id", "death_date")
     j = pairs.join(d, "person_id", "left")
@@ -128,6 +129,8 @@ def movements_from_pairs(pairs: DataFrame, deaths: DataFrame, min_age: int = 0)
         "person_id",
         r0["practice_code"].alias("emigrant_practice_code"),
         r1["practice_code"].alias("immigrant_practice_code"),
+        r0["age"].alias("age_t0"),
+        r0["state_name"].alias("state_t0"),
         F.explode(F.filter(F.array(from_t0, from_t1), lambda x: x.isNotNull())).alias("m"),
     ).select(
         "t1",
@@ -139,6 +142,7 @@ def movements_from_pairs(pairs: DataFrame, deaths: DataFrame, min_age: int = 0)
         "m.age",
         "emigrant_practice_code",
         "immigrant_practice_code",
+        *(("age_t0", "state_t0") if keep_t0 else ()),
     )
     if min_age > 0:
         out = out.where(F.col("age") >= min_age)
