@@ -145,24 +145,20 @@ def unreported_practice_months(
 def recovered_absences(curated: DataFrame, status: DataFrame) -> DataFrame:
     """People absent for one month between two rows at the same practice, that practice not reporting then.
 
-    The month-before row meets the month-after row by an equi-join on person, practice and month;
-    the absence is checked by an anti-join on (person, month). All three are keyed by person.
+    Each curated row meets the person's previous row through a window partitioned by person (a
+    person has at most one row per month, so a partition is bounded by the number of months): when
+    the previous row is exactly two months earlier, the month between is absent. One shuffle of the
+    curated rows, by person, does all the matching.
     """
-    rows = curated.where(F.col("practice_code").isNotNull()).select(
-        "person_id", "attribute_period", "practice_code", "area"
-    )
-    before = rows.select(
-        "person_id",
-        "practice_code",
-        F.add_months("attribute_period", 1).alias("attribute_period"),
-        "area",
-    )
-    after = rows.select(
-        "person_id", "practice_code", F.add_months("attribute_period", -1).alias("attribute_period")
-    )
-    gap = before.join(after, ["person_id", "practice_code", "attribute_period"])
-    present = curated.select("person_id", "attribute_period")
-    gap = gap.join(present, ["person_id", "attribute_period"], "left_anti")
+    w = Window.partitionBy("person_id").orderBy("attribute_period")
+    prev = F.lag(F.struct("attribute_period", "practice_code", "area")).over(w)
+    rows = curated.select("person_id", "attribute_period", "practice_code", prev.alias("prev"))
+    month = F.add_months(F.col("attribute_period"), -1)
+    gap = rows.where(
+        F.col("practice_code").isNotNull()
+        & (F.col("prev.practice_code") == F.col("practice_code"))
+        & (F.add_months(F.col("prev.attribute_period"), 1) == month)
+    ).select("person_id", month.alias("attribute_period"), "practice_code", F.col("prev.area").alias("area"))
     s = status.where(F.col("status_desc").isin(*NOT_REPORTING)).select(
         "practice_code", F.col("period").alias("attribute_period"), "status_desc"
     )

@@ -249,3 +249,29 @@ def test_top_coding_and_padding(spark):
     assert [r[0] for r in df.select(C.top_code_age("age")).collect()] == ["03", "17", "90+", "90+", None]
     labels = spark.createDataFrame([("7",), ("90+",), ("x",)], "a string")
     assert [r[0] for r in labels.select(C.age_number("a")).collect()] == [7.0, 90.0, None]
+
+
+def test_recovered_absences_edge_cases(spark):
+    from popflow.operators.quality import recovered_absences
+
+    jan, feb, mar, apr = D(2023, 1, 1), D(2023, 2, 1), D(2023, 3, 1), D(2023, 4, 1)
+    rows = [
+        row(jan, 1, "X", "P1"), row(mar, 1, "Y", "P1"),  # one-month gap at a missing practice: recovered
+        row(jan, 2, "X", "P1"), row(feb, 2, "X", "P1"), row(mar, 2, "X", "P1"),  # present in February
+        row(jan, 3, "X", "P1"), row(mar, 3, "X", "P2"),  # practice changed across the gap
+        row(jan, 4, "X", "P1"), row(apr, 4, "X", "P1"),  # two-month gap
+        row(jan, 5, "X", None), row(mar, 5, "X", None),  # no practice
+        row(jan, 6, "X", "P3"), row(mar, 6, "X", "P3"),  # practice reported in February
+        row(feb, 7, "X", "P1"), row(apr, 7, "X", "P1"),  # March status is Closed
+    ]
+    curated = curation.curate_snapshots(snaps(spark, rows))
+    status = spark.createDataFrame(
+        [
+            ("Attributes", feb, "P1", "One", "Missing", "M"),
+            ("Attributes", feb, "P3", "Three", "Complete", "C"),
+            ("Attributes", mar, "P1", "One", "Closed", "X"),
+        ],
+        "dataset string, period date, practice_code string, practice_name string, status_desc string, status_code string",
+    )
+    got = sorted(tuple(r) for r in recovered_absences(curated, curation.curate_practice_status(status)).collect())
+    assert got == [(1, feb, "P1", "X", "Missing"), (7, mar, "P1", "X", "Closed")]
