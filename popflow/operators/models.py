@@ -117,13 +117,19 @@ def fit_emigration_rates(people: DataFrame, prior_weight: float = PRIOR_WEIGHT)
     return tables
 
 
-def score_people(people: DataFrame, rates: list[DataFrame]) -> DataFrame:
+def score_people(people: DataFrame, rates: list[DataFrame], fitted: bool = False) -> DataFrame:
     """Each person's yearly emigration chance: the rate of the deepest cell seen when fitting.
 
     A person in a cell the fit never saw (a new practice, say) takes the rate of its parent cell,
-    and so on up to the area.
+    and so on up to the area. ``fitted`` says the people are those the rates were fitted on, so
+    every finest cell was seen and one join on the finest keys scores them (one shuffle of the
+    people instead of one per level).
     """
     scored = _keyed(people)
+    if fitted:
+        level, table = LEVELS[-1], rates[-1]
+        scored = scored.join(table.select(*level, F.col("rate").alias("p_emigrate")), list(level), "left")
+        return scored.select("person_id", "area", "age", "state_name", "practice_code", "p_emigrate")
     names = []
     for i, (level, table) in enumerate(zip(LEVELS, rates)):
         name = f"_rate_{i}"
@@ -138,7 +144,7 @@ def migration_rate_model(
 ) -> DataFrame:
     """Yearly chance of emigrating for every person registered at t0, from the smoothed cell rates."""
     people = people_at_risk(snapshots, deaths, status, t1, months)
-    return score_people(people, fit_emigration_rates(people))
+    return score_people(people, fit_emigration_rates(people), fitted=True)
 
 
 def log_loss(scored: DataFrame, people: DataFrame) -> float:

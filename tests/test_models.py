@@ -77,3 +77,12 @@ def test_approximate_quantiles_within_rank_error(spark, sf):
             lo = values.index(q) + 1
             hi = n - values[::-1].index(q)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_scoring_the_fitted_people_needs_only_the_finest_cells(spark, sf):
+    people = models.people_at_risk(jobs.raw_snapshots(spark, sf), jobs.curated_deaths(spark, sf), jobs.curated_status(spark, sf))
+    rates = models.fit_emigration_rates(people)
+    full = sorted(tuple(r) for r in models.score_people(people, rates).collect())
+    fast = sorted(tuple(r) for r in models.score_people(people, rates, fitted=True).collect())
+    assert fast == full
+    assert all(r[-1] is not None for r in fast)
