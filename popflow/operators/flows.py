@@ -4,7 +4,8 @@ The matrix has one row per (origin, destination, sex) and one column per single
 are filtered to the focus set and labelled while still wide; the age columns are then unpivoted
 and summed by one grouped aggregate whose map-side partial step reduces every task's rows to one
 per group and age before anything is shuffled. Focus sets and the code-to-name lookup are tiny
-dimensions and are broadcast; every other step is a grouped aggregate on the matrix itself.
+dimensions, broadcast after a row-count check (a shuffle join beyond it); every other step is a
+grouped aggregate on the matrix itself.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from popflow.functions.columns import count_label, percent_label, safe_share, strict_sum
+from popflow.sources.tables import broadcast_if_bounded
 
 OTHER_INTERNAL = "Other Internal"
 # Name given to an endpoint outside the lookup; the leading "z" makes it sort last.
@@ -44,10 +46,10 @@ def focus_codes(lookup: DataFrame) -> DataFrame:
 
 
 def _mark_focus(od: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Add ``out_focus`` and ``in_focus`` flags by two broadcast joins to the focus codes."""
-    codes = focus_codes(lookup)
-    out = od.join(F.broadcast(codes.select(F.col("code").alias("outla"), F.lit(True).alias("out_focus"))), "outla", "left")
-    out = out.join(F.broadcast(codes.select(F.col("code").alias("inla"), F.lit(True).alias("in_focus"))), "inla", "left")
+    """Add ``out_focus`` and ``in_focus`` flags by two joins to the focus codes, broadcast when bounded."""
+    codes = broadcast_if_bounded(focus_codes(lookup))
+    out = od.join(codes.select(F.col("code").alias("outla"), F.lit(True).alias("out_focus")), "outla", "left")
+    out = out.join(codes.select(F.col("code").alias("inla"), F.lit(True).alias("in_focus")), "inla", "left")
     return out.withColumn("out_focus", F.coalesce("out_focus", F.lit(False))).withColumn(
         "in_focus", F.coalesce("in_focus", F.lit(False))
     )
@@ -84,15 +86,15 @@ def flow_totals(long_flows: DataFrame) -> DataFrame:
 
 
 def label_endpoints(flows: DataFrame, lookup: DataFrame, default: str = OTHER_AREA_NAME) -> DataFrame:
-    """Add ``outla_name`` and ``inla_name`` from the lookup (broadcast twice), ``default`` when absent."""
-    names = lookup.select("lad_code", "lad_name").dropDuplicates(["lad_code"])
+    """Add ``outla_name`` and ``inla_name`` from the lookup (broadcast when bounded), ``default`` when absent."""
+    names = broadcast_if_bounded(lookup.select("lad_code", "lad_name").dropDuplicates(["lad_code"]))
     out = flows.join(
-        F.broadcast(names.select(F.col("lad_code").alias("outla_group"), F.col("lad_name").alias("outla_name"))),
+        names.select(F.col("lad_code").alias("outla_group"), F.col("lad_name").alias("outla_name")),
         "outla_group",
         "left",
     )
     out = out.join(
-        F.broadcast(names.select(F.col("lad_code").alias("inla_group"), F.col("lad_name").alias("inla_name"))),
+        names.select(F.col("lad_code").alias("inla_group"), F.col("lad_name").alias("inla_name")),
         "inla_group",
         "left",
     )
@@ -163,8 +165,8 @@ def focus_net_flows(od: DataFrame, lookup: DataFrame, other: str = OTHER_INTERNA
     flows = collapsed.groupBy("from_code", "to_code").agg(strict_sum("moves").alias("moves"))
     a = codes.select(F.col("code").alias("area_a"))
     b = codes.select(F.col("code").alias("area_b"))
-    # Pairs of focus codes: a join of the (broadcast, lookup-sized) focus set with itself.
-    pairs = a.join(F.broadcast(b), F.col("area_a") < F.col("area_b")).unionByName(
+    # Pairs of focus codes: a join of the lookup-sized focus set with itself, broadcast when bounded.
+    pairs = a.join(broadcast_if_bounded(b), F.col("area_a") < F.col("area_b")).unionByName(
         a.select("area_a", F.lit(other).alias("area_b"))
     )
     ab = flows.select(F.col("from_code").alias("area_a"), F.col("to_code").alias("area_b"), F.col("moves").alias("a_to_b"))
@@ -254,7 +256,7 @@ def registry_vs_official_flows(internal_moves: DataFrame, od: DataFrame, lookup:
     areas = lookup.select("lad_code", "lad_name").dropDuplicates(["lad_code"])
     a = areas.select(F.col("lad_code").alias("outla"), F.col("lad_name").alias("from_area"))
     b = areas.select(F.col("lad_code").alias("inla"), F.col("lad_name").alias("to_area"))
-    pairs = a.join(F.broadcast(b), F.col("outla") != F.col("inla"))
+    pairs = a.join(broadcast_if_bounded(b), F.col("outla") != F.col("inla"))
     official = pair_moves(od).withColumn("seen", F.lit(True))
     j = pairs.join(internal_moves, ["from_area", "to_area"], "left").join(official, ["outla", "inla"], "left")
     official_moves = F.when(F.col("seen").isNull(), F.lit(0.0)).otherwise(F.col("moves"))

@@ -11,6 +11,7 @@ import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SNAPSHOT_SCHEMA = T.StructType(
@@ -193,3 +194,19 @@ def materialise(df: DataFrame) -> DataFrame:
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
+
+
+# Largest dimension (rows) that is shipped whole to every executor; area and practice lookups are a
+# few hundred to a few tens of thousands of rows, far below it.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` hinted for broadcast when it holds at most ``max_rows`` rows, otherwise unchanged.
+
+    The check counts at most ``max_rows + 1`` rows of the (small, already filtered) dimension. Beyond
+    the bound no hint is given, so Spark plans a shuffle join and nothing oversized is copied to
+    every executor.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -275,3 +275,16 @@ def test_recovered_absences_edge_cases(spark):
     )
     got = sorted(tuple(r) for r in recovered_absences(curated, curation.curate_practice_status(status)).collect())
     assert got == [(1, feb, "P1", "X", "Missing"), (7, mar, "P1", "X", "Closed")]
+
+
+def test_broadcast_hint_only_within_the_row_bound(spark, capsys):
+    from popflow.sources.tables import broadcast_if_bounded
+
+    facts = spark.createDataFrame([(i % 4, i) for i in range(40)], "k int, v int")
+    dim = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c"), (None, "d")], "k int, name string")
+    expected = sorted(facts.join(dim, "k", "left").collect())
+    for bound, hinted in ((4, True), (3, False)):
+        joined = facts.join(broadcast_if_bounded(dim, bound), "k", "left")
+        assert sorted(joined.collect()) == expected
+        joined.explain(extended=True)
+        assert ("strategy=broadcast" in capsys.readouterr().out) is hinted
