@@ -52,8 +52,7 @@ SELECT event, state_name, age, area, num_people,
 FROM event_counts"""
 
 # Counts at t1 completed to every combination of observed segment, age and area.
-REGISTRY_POPULATION_SQL = f"""WITH {CURATED_SNAPSHOTS_CTE},
-pc AS (
+REGISTRY_POPULATION_CTE = """pc AS (
     SELECT state_name, age, area, count(*) AS n FROM curated
     WHERE attribute_period = DATE '2023-06-01' GROUP BY ALL
 ),
@@ -62,10 +61,25 @@ grid AS (
     FROM (SELECT DISTINCT state_name FROM pc) s,
          (SELECT DISTINCT age FROM pc) a,
          (SELECT DISTINCT area FROM pc) r
-)
-SELECT 'population' AS event, g.state_name, g.age, g.area, CAST(coalesce(pc.n, 0) AS DOUBLE) AS num_people
-FROM grid g LEFT JOIN pc
-  ON g.state_name IS NOT DISTINCT FROM pc.state_name AND g.age IS NOT DISTINCT FROM pc.age AND g.area = pc.area"""
+),
+population AS (
+    SELECT 'population' AS event, g.state_name, g.age, g.area, CAST(coalesce(pc.n, 0) AS DOUBLE) AS num_people
+    FROM grid g LEFT JOIN pc
+      ON g.state_name IS NOT DISTINCT FROM pc.state_name AND g.age IS NOT DISTINCT FROM pc.age AND g.area = pc.area
+)"""
+
+REGISTRY_POPULATION_SQL = f"WITH {CURATED_SNAPSHOTS_CTE}, {REGISTRY_POPULATION_CTE} SELECT * FROM population"
+
+# The population at t1 stacked with the flows since t0, all in the year of t1.
+REGISTRY_EVENTS_CTE = f"""{PERSON_MOVEMENTS_CTE},
+{REGISTRY_POPULATION_CTE},
+registry_events AS (
+    SELECT event, state_name, age, num_people, area, 2023 AS year FROM population
+    UNION ALL
+    SELECT event, state_name, age, num_people, area, 2023 AS year FROM event_counts
+)"""
+
+REGISTRY_EVENTS_SQL = f"WITH {REGISTRY_EVENTS_CTE} SELECT * FROM registry_events"
 
 REGISTRY_BALANCE_CHECK_SQL = f"""WITH {PERSON_MOVEMENTS_CTE},
 pops AS (

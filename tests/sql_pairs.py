@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-from popflow.operators import flows_sql, official_sql, quality_sql, registry_sql
+from popflow.operators import compare_sql, flows_sql, official_sql, quality_sql, registry_sql
 from popflow.plans import jobs
 from popflow.sources import registry_sql as curation_sql
 from popflow.sources import workbooks_sql
@@ -49,6 +49,7 @@ PAIRS = {
     "net_migration": (jobs.net_migration, registry_sql.NET_MIGRATION_SQL),
     "event_proportions": (jobs.event_proportions, registry_sql.EVENT_PROPORTIONS_SQL),
     "registry_population": (jobs.registry_population, registry_sql.REGISTRY_POPULATION_SQL),
+    "registry_events": (jobs.registry_events, registry_sql.REGISTRY_EVENTS_SQL),
     "registry_balance_check": (jobs.registry_balance_check, registry_sql.REGISTRY_BALANCE_CHECK_SQL),
     "migrant_records": (jobs.migrant_records, registry_sql.MIGRANT_RECORDS_SQL),
     "adjusted_migrations": (jobs.adjusted_migrations, registry_sql.ADJUSTED_MIGRATIONS_SQL),
@@ -58,6 +59,10 @@ PAIRS = {
     "registry_internal_moves": (jobs.registry_internal_moves, registry_sql.REGISTRY_INTERNAL_MOVES_SQL),
     "practice_transfers": (jobs.practice_transfers, registry_sql.PRACTICE_TRANSFERS_SQL),
     "monthly_migration_series": (jobs.monthly_migration_series, registry_sql.MONTHLY_MIGRATION_SERIES_SQL),
+    "combine_sources": (jobs.combine_sources, compare_sql.COMBINE_SOURCES_SQL),
+    "compare_counts": (jobs.compare_counts, compare_sql.COMPARE_COUNTS_SQL),
+    "age_profile": (jobs.age_profile, compare_sql.AGE_PROFILE_SQL),
+    "band_totals": (jobs.band_totals, compare_sql.BAND_TOTALS_SQL),
     "od_long_flows": (jobs.od_long_flows, flows_sql.OD_LONG_FLOWS_SQL),
     "flow_shares": (jobs.flow_shares, flows_sql.FLOW_SHARES_SQL),
     "flow_counts": (jobs.flow_counts, flows_sql.FLOW_COUNTS_SQL),
