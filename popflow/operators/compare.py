@@ -24,6 +24,7 @@ from popflow.functions.columns import (
     suppressed_label,
     top_code_age,
 )
+from popflow.sources.tables import materialise
 
 OFFICIAL = "ONS"
 REGISTRY = "SWD"
@@ -149,11 +150,17 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position",
     its partition comes from ``monotonically_increasing_id`` (its low 33 bits), and each partition's
     offset is the running count of earlier partitions, a table with one row per partition. The
     order should be total (end with a unique key) so that positions are reproducible.
+
+    The range bounds are sampled from the input, so two evaluations can split it differently; the
+    tagged rows are therefore saved once and both the partition counts and the numbering read
+    that one copy.
     """
     n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    tagged = materialise(
+        ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
+            "_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+        )
     )
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -75,3 +75,53 @@ banded AS (
 SELECT year, event, area, source, age_band,
     CASE WHEN count(num_people) = count(*) THEN sum(num_people) END AS num_people
 FROM banded GROUP BY year, event, area, source, age_band"""
+
+AGE_BREAK_LABELS_SQL = f"""WITH {COMBINED_CTE}
+SELECT DISTINCT age_num, age FROM combined WHERE age_num IN (10, 17, 20, 30, 40, 50, 60, 70, 80, 90)"""
+
+# Registry over official population for every (area, age) either source has.
+POPULATION_COVERAGE_RATIO_SQL = f"""WITH {COMBINED_CTE},
+pop AS (SELECT area, age, source, num_people FROM combined WHERE event = 'population' AND source IN ('SWD', 'ONS')),
+pop_keys AS (SELECT DISTINCT area, age FROM pop)
+SELECT c.area, c.age, s.num_people AS swd, o.num_people AS ons, s.num_people / nullif(o.num_people, 0) AS ratio
+FROM pop_keys c
+LEFT JOIN pop s ON s.source = 'SWD' AND s.area IS NOT DISTINCT FROM c.area AND s.age IS NOT DISTINCT FROM c.age
+LEFT JOIN pop o ON o.source = 'ONS' AND o.area IS NOT DISTINCT FROM c.area AND o.age IS NOT DISTINCT FROM c.age"""
+
+CHURN_RATE_SQL = f"""WITH {COMBINED_CTE},
+g AS (
+    SELECT area, source, year,
+        CASE WHEN count(*) FILTER (WHERE event = 'population') = count(num_people) FILTER (WHERE event = 'population')
+             THEN sum(num_people) FILTER (WHERE event = 'population') END AS population,
+        CASE WHEN count(*) FILTER (WHERE event IN ('immigrations', 'emigrations'))
+                  = count(num_people) FILTER (WHERE event IN ('immigrations', 'emigrations'))
+             THEN sum(num_people) FILTER (WHERE event IN ('immigrations', 'emigrations')) END AS gross_migration
+    FROM combined WHERE source IN ('ONS', 'SWD') GROUP BY area, source, year
+)
+SELECT *, gross_migration / nullif(population, 0) AS churn FROM g"""
+
+# Half the summed absolute difference of two sources' shares over the ages either has.
+PROFILE_DIVERGENCE_SQL = f"""WITH {COMBINED_CTE},
+profile AS (
+    SELECT *,
+        CASE WHEN count(num_people) OVER g = count(*) OVER g THEN num_people / nullif(sum(num_people) OVER g, 0) END AS prop
+    FROM combined
+    WHERE age_num >= 17 AND event IN ('immigrations', 'emigrations')
+    WINDOW g AS (PARTITION BY area, event, source, year)
+),
+groups AS (
+    SELECT area, event, year, source, count(*) = count(prop) AS complete FROM profile GROUP BY area, event, year, source
+),
+pairs AS (
+    SELECT a.area, a.event, a.year, a.source AS source_a, b.source AS source_b, a.complete AND b.complete AS complete
+    FROM groups a JOIN groups b ON a.area = b.area AND a.event = b.event AND a.year = b.year AND a.source < b.source
+),
+per_age AS (
+    SELECT p.area, p.event, p.year, p.source_a, p.source_b, p.complete, r.age,
+        sum(CASE WHEN r.source = p.source_a THEN r.prop ELSE -r.prop END) AS diff
+    FROM pairs p JOIN profile r
+      ON r.area = p.area AND r.event = p.event AND r.year = p.year AND r.source IN (p.source_a, p.source_b)
+    GROUP BY p.area, p.event, p.year, p.source_a, p.source_b, p.complete, r.age
+)
+SELECT area, event, year, source_a, source_b, CASE WHEN complete THEN sum(abs(diff)) / 2 END AS tvd
+FROM per_age GROUP BY area, event, year, source_a, source_b, complete"""

@@ -70,6 +70,12 @@ population AS (
 
 REGISTRY_POPULATION_SQL = f"WITH {CURATED_SNAPSHOTS_CTE}, {REGISTRY_POPULATION_CTE} SELECT * FROM population"
 
+SORTED_POPULATION_SQL = f"""WITH {CURATED_SNAPSHOTS_CTE}, {REGISTRY_POPULATION_CTE}
+SELECT CAST(row_number() OVER (ORDER BY area ASC NULLS LAST, age ASC NULLS LAST, state_name ASC NULLS LAST) AS INTEGER)
+        AS position,
+    event, state_name, age, area, num_people
+FROM population"""
+
 # The population at t1 stacked with the flows since t0, all in the year of t1.
 REGISTRY_EVENTS_CTE = f"""{PERSON_MOVEMENTS_CTE},
 {REGISTRY_POPULATION_CTE},

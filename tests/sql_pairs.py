@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-from popflow.operators import compare_sql, flows_sql, official_sql, quality_sql, registry_sql
+from popflow.operators import compare_sql, flows_sql, mix_sql, official_sql, quality_sql, registry_sql
 from popflow.plans import jobs
 from popflow.sources import registry_sql as curation_sql
 from popflow.sources import workbooks_sql
@@ -50,6 +50,8 @@ PAIRS = {
     "event_proportions": (jobs.event_proportions, registry_sql.EVENT_PROPORTIONS_SQL),
     "registry_population": (jobs.registry_population, registry_sql.REGISTRY_POPULATION_SQL),
     "registry_events": (jobs.registry_events, registry_sql.REGISTRY_EVENTS_SQL),
+    "sorted_population": (jobs.sorted_population, registry_sql.SORTED_POPULATION_SQL),
+    "state_share_by_band": (jobs.state_share_by_band, mix_sql.STATE_SHARE_BY_BAND_SQL),
     "registry_balance_check": (jobs.registry_balance_check, registry_sql.REGISTRY_BALANCE_CHECK_SQL),
     "migrant_records": (jobs.migrant_records, registry_sql.MIGRANT_RECORDS_SQL),
     "adjusted_migrations": (jobs.adjusted_migrations, registry_sql.ADJUSTED_MIGRATIONS_SQL),
@@ -63,6 +65,10 @@ PAIRS = {
     "compare_counts": (jobs.compare_counts, compare_sql.COMPARE_COUNTS_SQL),
     "age_profile": (jobs.age_profile, compare_sql.AGE_PROFILE_SQL),
     "band_totals": (jobs.band_totals, compare_sql.BAND_TOTALS_SQL),
+    "age_break_labels": (jobs.age_break_labels, compare_sql.AGE_BREAK_LABELS_SQL),
+    "population_coverage_ratio": (jobs.population_coverage_ratio, compare_sql.POPULATION_COVERAGE_RATIO_SQL),
+    "churn_rate": (jobs.churn_rate, compare_sql.CHURN_RATE_SQL),
+    "profile_divergence": (jobs.profile_divergence, compare_sql.PROFILE_DIVERGENCE_SQL),
     "od_long_flows": (jobs.od_long_flows, flows_sql.OD_LONG_FLOWS_SQL),
     "flow_shares": (jobs.flow_shares, flows_sql.FLOW_SHARES_SQL),
     "flow_counts": (jobs.flow_counts, flows_sql.FLOW_COUNTS_SQL),

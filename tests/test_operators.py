@@ -288,3 +288,18 @@ def test_broadcast_hint_only_within_the_row_bound(spark, capsys):
         assert sorted(joined.collect()) == expected
         joined.explain(extended=True)
         assert ("strategy=broadcast" in capsys.readouterr().out) is hinted
+
+
+def test_row_numbers_are_dense_and_ordered_over_shuffled_input(spark):
+    from popflow.operators.compare import number_rows
+
+    base = spark.range(0, 4000).select(
+        F.when(F.col("id") % 97 == 0, F.lit(None)).otherwise((F.col("id") * 7919) % 613).alias("k"),
+        F.col("id"),
+    )
+    shuffled = base.repartition(7, "id")
+    order = [F.col("k").asc_nulls_last(), F.col("id").asc()]
+    rows = number_rows(shuffled, order, partitions=5).collect()
+    assert sorted(r.position for r in rows) == list(range(1, 4001))
+    by_position = [(r.k is None, r.k or 0, r.id) for r in sorted(rows, key=lambda r: r.position)]
+    assert by_position == sorted(by_position)
