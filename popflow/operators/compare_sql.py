@@ -125,3 +125,44 @@ per_age AS (
 )
 SELECT area, event, year, source_a, source_b, CASE WHEN complete THEN sum(abs(diff)) / 2 END AS tvd
 FROM per_age GROUP BY area, event, year, source_a, source_b, complete"""
+
+# Decade bands of migrants aged 17 and over per group, their shares, labels and stack midpoints.
+BAND_PROFILE_CTE = f"""{COMBINED_CTE},
+bp_rows AS (
+    SELECT *, CASE WHEN floor(age_num) < 30 THEN '17-29' WHEN floor(age_num) >= 90 THEN '90+'
+                   ELSE CAST(CAST(floor(floor(age_num) / 10) * 10 AS INTEGER) AS VARCHAR) || '-'
+                        || CAST(CAST(floor(floor(age_num) / 10) * 10 + 9 AS INTEGER) AS VARCHAR) END AS age_num_group
+    FROM combined WHERE age_num >= 17 AND event IN ('immigrations', 'emigrations')
+),
+bp_sums AS (
+    SELECT year, event, area, age_num_group, source,
+        CASE WHEN count(num_people) = count(*) THEN sum(num_people) END AS num_people
+    FROM bp_rows GROUP BY year, event, area, age_num_group, source
+),
+bp_shares AS (
+    SELECT *,
+        CASE WHEN count(num_people) OVER g = count(*) OVER g THEN num_people / nullif(sum(num_people) OVER g, 0) END AS prop
+    FROM bp_sums
+    WINDOW g AS (PARTITION BY year, event, area, source)
+),
+band_profile AS (
+    SELECT year, event, area, age_num_group, source, num_people, prop,
+        CASE WHEN prop >= 0.05 THEN regexp_replace(printf('%.1f', round_even(prop * 100, 1)), '\\.0$', '') || '%' END
+            AS prop_label,
+        coalesce(sum(prop) OVER (
+            PARTITION BY year, event, area, source
+            ORDER BY CAST(regexp_extract(age_num_group, '^(\\d+)', 1) AS INTEGER)
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + prop / 2 AS stack_mid
+    FROM bp_shares
+)"""
+
+BAND_PROFILE_SQL = f"WITH {BAND_PROFILE_CTE} SELECT * FROM band_profile"
+
+# Emigrations first, then area and source by code point, largest share first.
+ORDERED_BAND_PROFILE_SQL = f"""WITH {BAND_PROFILE_CTE}
+SELECT CAST(row_number() OVER (ORDER BY
+        CASE event WHEN 'emigrations' THEN 0 WHEN 'immigrations' THEN 1 ELSE 2 END, event ASC NULLS LAST,
+        area ASC NULLS LAST, source ASC NULLS LAST, prop DESC NULLS LAST, age_num_group ASC NULLS LAST,
+        year ASC NULLS LAST) AS INTEGER) AS position,
+    year, event, area, age_num_group, source, num_people, prop, prop_label, stack_mid
+FROM band_profile"""

@@ -1,5 +1,7 @@
 """Reference SQL for the internal-move jobs over ``od_moves`` and ``area_lookup``."""
 
+from popflow.operators.registry_sql import PAIRED_CTE
+
 # Long rows of every matrix row, NULL cells kept, with the focus collapse applied.
 LONG_FLOWS_CTE = """
 cells AS (
@@ -146,3 +148,28 @@ SELECT outla, inla, sex, 'self_flow' AS problem, CAST(0 AS BIGINT) AS n_cells FR
 UNION ALL SELECT outla, inla, sex, 'negative', CAST(n_negative AS BIGINT) FROM per_key WHERE n_negative > 0
 UNION ALL SELECT outla, inla, sex, 'null_cell', CAST(n_null AS BIGINT) FROM per_key WHERE n_null > 0
 UNION ALL SELECT outla, inla, sex, 'duplicate_key', CAST(n_rows AS BIGINT) FROM per_key WHERE n_rows > 1"""
+
+# Registry movers between distinct focus areas (people in both months whose area changed) against
+# the matrix's moves for the same ordered pair of codes.
+REGISTRY_VS_OFFICIAL_FLOWS_SQL = f"""WITH {PAIRED_CTE}, {ROW_MOVES_CTE},
+internal AS (
+    SELECT area0 AS from_area, area1 AS to_area, count(*) AS n_people
+    FROM both_months WHERE area0 <> area1 GROUP BY ALL
+),
+areas AS (SELECT DISTINCT lad_code, lad_name FROM area_lookup),
+pairs AS (
+    SELECT a.lad_code AS outla, a.lad_name AS from_area, b.lad_code AS inla, b.lad_name AS to_area
+    FROM areas a JOIN areas b ON a.lad_code <> b.lad_code
+),
+pair_moves AS (
+    SELECT outla, inla, CASE WHEN count(count) = count(*) THEN CAST(sum(count) AS DOUBLE) END AS moves
+    FROM cells GROUP BY outla, inla
+),
+j AS (
+    SELECT p.outla, p.inla, CAST(coalesce(i.n_people, 0) AS BIGINT) AS registry_moves,
+        CASE WHEN m.outla IS NULL THEN 0.0 ELSE m.moves END AS official_moves
+    FROM pairs p
+    LEFT JOIN internal i ON i.from_area = p.from_area AND i.to_area = p.to_area
+    LEFT JOIN pair_moves m ON m.outla = p.outla AND m.inla = p.inla
+)
+SELECT *, CAST(registry_moves AS DOUBLE) / nullif(official_moves, 0) AS ratio FROM j"""

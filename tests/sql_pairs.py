@@ -69,6 +69,8 @@ PAIRS = {
     "population_coverage_ratio": (jobs.population_coverage_ratio, compare_sql.POPULATION_COVERAGE_RATIO_SQL),
     "churn_rate": (jobs.churn_rate, compare_sql.CHURN_RATE_SQL),
     "profile_divergence": (jobs.profile_divergence, compare_sql.PROFILE_DIVERGENCE_SQL),
+    "band_profile": (jobs.band_profile, compare_sql.BAND_PROFILE_SQL),
+    "ordered_band_profile": (jobs.ordered_band_profile, compare_sql.ORDERED_BAND_PROFILE_SQL),
     "od_long_flows": (jobs.od_long_flows, flows_sql.OD_LONG_FLOWS_SQL),
     "flow_shares": (jobs.flow_shares, flows_sql.FLOW_SHARES_SQL),
     "flow_counts": (jobs.flow_counts, flows_sql.FLOW_COUNTS_SQL),
@@ -77,6 +79,7 @@ PAIRS = {
     "top_destinations": (jobs.top_destinations, flows_sql.TOP_DESTINATIONS_SQL),
     "focus_net_flows": (jobs.focus_net_flows, flows_sql.FOCUS_NET_FLOWS_SQL),
     "validate_od_moves": (jobs.validate_od_moves, flows_sql.VALIDATE_OD_MOVES_SQL),
+    "registry_vs_official_flows": (jobs.registry_vs_official_flows, flows_sql.REGISTRY_VS_OFFICIAL_FLOWS_SQL),
 }
 
 
