@@ -205,3 +205,33 @@ SELECT t1, area,
                 WHEN 'immigrant' THEN 'immigrations' WHEN 'emigrant' THEN 'emigrations' END AS event,
     CAST(count(*) AS BIGINT) AS num_people
 FROM pm WHERE status <> 'stayer' GROUP BY ALL"""
+
+# For every comparable month: migrants aged 17 and over, and those whose practice reported in the
+# opposite month (an emigrant's t0 practice at t1, an immigrant's t1 practice at t0).
+MONTHLY_ADJUSTED_SERIES_SQL = f"""WITH {CURATED_SNAPSHOTS_CTE},
+{CURATED_DEATHS_CTE},
+{CURATED_STATUS_CTE},
+months AS (SELECT DISTINCT attribute_period AS t1 FROM curated),
+targets AS (SELECT t1, CAST(t1 - INTERVAL 12 MONTH AS DATE) AS t0 FROM months
+            WHERE CAST(t1 - INTERVAL 12 MONTH AS DATE) IN (SELECT t1 FROM months)),
+migrants AS (
+    SELECT t.t1, a.area, 'emigrations' AS event, a.age, a.practice_code AS practice, t.t1 AS status_period
+    FROM targets t JOIN curated a ON a.attribute_period = t.t0
+    LEFT JOIN curated b ON b.attribute_period = t.t1 AND b.person_id = a.person_id AND b.area = a.area
+    LEFT JOIN deaths d ON d.person_id = a.person_id
+    WHERE b.person_id IS NULL AND NOT coalesce(d.death_date > t.t0 AND d.death_date <= t.t1, false)
+    UNION ALL
+    SELECT t.t1, b.area, 'immigrations', b.age, b.practice_code, t.t0
+    FROM targets t JOIN curated b ON b.attribute_period = t.t1
+    WHERE NOT EXISTS (SELECT 1 FROM curated a WHERE a.attribute_period = t.t0
+                      AND a.person_id = b.person_id AND a.area = b.area)
+      AND NOT coalesce(b.birth_date > t.t0 AND b.birth_date <= t.t1, false)
+),
+flagged AS (
+    SELECT m.t1, m.area, m.event, coalesce(s.status_desc IN ('Closed', 'Missing'), false) AS missing
+    FROM migrants m LEFT JOIN status s ON s.practice_code = m.practice AND s.period = m.status_period
+    WHERE m.age >= 17
+)
+SELECT t1, area, event, CAST(count(*) AS BIGINT) AS num_raw,
+    CAST(count(*) FILTER (WHERE NOT missing) AS BIGINT) AS num_adjusted
+FROM flagged GROUP BY t1, area, event"""

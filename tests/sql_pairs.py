@@ -61,6 +61,7 @@ PAIRS = {
     "registry_internal_moves": (jobs.registry_internal_moves, registry_sql.REGISTRY_INTERNAL_MOVES_SQL),
     "practice_transfers": (jobs.practice_transfers, registry_sql.PRACTICE_TRANSFERS_SQL),
     "monthly_migration_series": (jobs.monthly_migration_series, registry_sql.MONTHLY_MIGRATION_SERIES_SQL),
+    "monthly_adjusted_series": (jobs.monthly_adjusted_series, registry_sql.MONTHLY_ADJUSTED_SERIES_SQL),
     "combine_sources": (jobs.combine_sources, compare_sql.COMBINE_SOURCES_SQL),
     "compare_counts": (jobs.compare_counts, compare_sql.COMPARE_COUNTS_SQL),
     "age_profile": (jobs.age_profile, compare_sql.AGE_PROFILE_SQL),
