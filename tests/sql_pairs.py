@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-from popflow.operators import compare_sql, flows_sql, mix_sql, official_sql, quality_sql, registry_sql
+from popflow.operators import compare_sql, density_sql, flows_sql, mix_sql, official_sql, quality_sql, registry_sql
 from popflow.plans import jobs
 from popflow.sources import registry_sql as curation_sql
 from popflow.sources import workbooks_sql
@@ -72,6 +72,8 @@ PAIRS = {
     "profile_divergence": (jobs.profile_divergence, compare_sql.PROFILE_DIVERGENCE_SQL),
     "band_profile": (jobs.band_profile, compare_sql.BAND_PROFILE_SQL),
     "ordered_band_profile": (jobs.ordered_band_profile, compare_sql.ORDERED_BAND_PROFILE_SQL),
+    "density_bandwidth": (jobs.density_bandwidth, density_sql.DENSITY_BANDWIDTH_SQL),
+    "age_density": (jobs.age_density, density_sql.AGE_DENSITY_SQL),
     "od_long_flows": (jobs.od_long_flows, flows_sql.OD_LONG_FLOWS_SQL),
     "flow_shares": (jobs.flow_shares, flows_sql.FLOW_SHARES_SQL),
     "flow_counts": (jobs.flow_counts, flows_sql.FLOW_COUNTS_SQL),
