@@ -52,6 +52,7 @@ PAIRS = {
     "registry_events": (jobs.registry_events, registry_sql.REGISTRY_EVENTS_SQL),
     "sorted_population": (jobs.sorted_population, registry_sql.SORTED_POPULATION_SQL),
     "state_share_by_band": (jobs.state_share_by_band, mix_sql.STATE_SHARE_BY_BAND_SQL),
+    "blended_migration_profile": (jobs.blended_migration_profile, mix_sql.BLENDED_MIGRATION_PROFILE_SQL),
     "registry_balance_check": (jobs.registry_balance_check, registry_sql.REGISTRY_BALANCE_CHECK_SQL),
     "migrant_records": (jobs.migrant_records, registry_sql.MIGRANT_RECORDS_SQL),
     "adjusted_migrations": (jobs.adjusted_migrations, registry_sql.ADJUSTED_MIGRATIONS_SQL),
