@@ -218,18 +218,21 @@ def near_copies(
     described = save(describe_sets(texts, words, percent), "sets")
     classes = described.rows.where("n > 0").groupBy("same").agg(F.min("id").alias("first"))
     firsts = save(described.rows.join(classes.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"]), "classes")
+    rows = save(described.rows.select("id", "n", "same"), "rows")
+    described.drop()
     entries = firsts.rows.select("id", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = save(entries.join(shared, "key"), "members")
     listed = save(members.rows.select("id").distinct(), "listed")
     sets = save(whole_sets(texts.join(listed.rows, "id", "left_semi").dropDuplicates(["id"]), words), "elements")
-    nodes = firsts.rows.select("id", "n", "sketch").join(listed.rows, "id", "left_semi")
-    groups = link_groups(members.rows, nodes, sets.rows, percent)
+    nodes = save(firsts.rows.select("id", "n", "sketch").join(listed.rows, "id", "left_semi"), "nodes")
+    firsts.drop()
+    groups = link_groups(members.rows, nodes.rows, sets.rows, percent)
     labels = classes.join(groups.withColumnRenamed("id", "first"), "first", "left")
     labels = save(labels.select("same", F.coalesce("component", "first").alias("component")), "labels")
-    for table in (firsts, members, listed, sets):
+    for table in (members, listed, nodes, sets):
         table.drop()
-    return described.rows.select("id", "n", "same").join(labels.rows, "same", "left").select(
+    return rows.rows.join(labels.rows, "same", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )
 
