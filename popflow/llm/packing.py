@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from popflow.llm.tokens import default_tokenizer, encode
+from popflow.llm.tokens import PieceIds, default_tokenizer
 from popflow.llm.work import save
 from popflow.sources.tables import read_table
 
@@ -155,17 +155,17 @@ def cut_documents(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, c
     """Pieces of every document, numbered within each task and length (``part``, ``number``)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
+        seen, ids_of, end = Counter(), PieceIds(tokenizer), b"" if end_id is None else end_id.to_bytes(4, "little")
         for batch in batches:
             rows = []
             for i, (part, text) in enumerate(zip(batch["part"].to_pylist(), batch["text"], strict=True)):
-                ids = encode(text.as_py() or "", tokenizer) + ([] if end_id is None else [end_id])
-                whole = np.array(ids, "<u4")
-                first = len(ids) % capacity or capacity
-                for piece, start in enumerate([0, *range(first, len(ids), capacity)] if ids else []):
-                    held = whole[start : start + capacity] if start else whole[:first]
-                    rows.append((i, piece, start, len(held), zlib.crc32(held.tobytes()), part, seen[len(held)]))
-                    seen[len(held)] += 1
+                ids = ids_of.of(text.as_py() or "") + end
+                total = len(ids) // 4
+                first = total % capacity or capacity
+                for piece, start in enumerate([0, *range(first, total, capacity)] if ids else []):
+                    length = capacity if start else min(first, total)
+                    rows.append((i, piece, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)]), part, seen[length]))
+                    seen[length] += 1
             columns = [pa.array(c, pa.int64()) for c in (zip(*rows, strict=True) if rows else [[]] * 7)]
             names = ["piece", "start", "length", "ids_crc32", "part", "number"]
             yield pa.RecordBatch.from_arrays([batch["id"].take(columns[0]), *columns[1:]], ["id", *names])

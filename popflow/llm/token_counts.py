@@ -1,28 +1,25 @@
 """Token counts of whole texts by a two-tier look-up of pre-token lengths.
 
 The number of tokens of a text is the sum over its pre-tokens, and most text consists of few distinct ones.
-A bounded sketch over all texts finds the frequent pre-tokens; their lengths in tokens go to every worker as
-one small table. A worker encodes the pre-tokens that it misses there once and remembers them. Texts are
-counted where they are read: no pre-token is ever shuffled, only one sketch for each task.
+Every task names the most frequent ones of its texts; of these, the most frequent overall go to all workers as
+one small table of lengths in tokens. A worker encodes the pre-tokens that it misses there once and remembers
+them. Texts are counted where they are read: pre-tokens aren't shuffled, only each task's short list is.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from popflow.llm.tokens import PRE_TOKEN, default_tokenizer, is_plain, load_tokenizer
+from popflow.llm.tokens import PRE_TOKEN, REMEMBERED, default_tokenizer, fast_encoding, is_plain, load_tokenizer
 from popflow.sources.tables import read_table
 
 #: Pre-tokens in the table that every worker gets.
 FREQUENT = 20_000
-#: Misses that a worker remembers before it starts anew; about 100 bytes each.
-REMEMBERED = 1_000_000
-#: Partial sketches are merged in this many groups before the last merge.
-SKETCH_GROUPS = 64
 
 
 class TokenLengths(dict):
@@ -30,23 +27,31 @@ class TokenLengths(dict):
 
     def __init__(self, frequent: dict[str, int], path: str):
         super().__init__(frequent)
-        self.frequent, self.tokenizer = frequent, load_tokenizer(path)
+        self.frequent, self.encoding = frequent, fast_encoding(path)
 
     def __missing__(self, word: str) -> int:
         if len(self) >= len(self.frequent) + REMEMBERED:
             self.clear()
             self.update(self.frequent)
-        length = self[word] = len(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        length = self[word] = len(self.encoding.encode_ordinary(word))
         return length
 
 
-def frequent_pre_tokens(docs: DataFrame, text_col: str = "text", size: int = FREQUENT) -> list[str]:
-    """About the ``size`` most frequent pre-tokens of all texts, from mergeable sketches of bounded size."""
-    word = F.explode(F.regexp_extract_all(F.col(text_col), F.lit(r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"), F.lit(0)))
-    words = docs.select(F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)).alias("part"), word.alias("word"))
-    parts = words.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(word, {4 * size})").alias("sketch"))
-    top = parts.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {4 * size}), {size})").alias("top")).first()["top"]
-    return [row["item"] for row in top or [] if row["item"] is not None]
+def frequent_pre_tokens(texts: DataFrame, size: int = FREQUENT) -> list[str]:
+    """The ``size`` most frequent pre-tokens of all ``text``, by the counts of tasks where they are frequent."""
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                counts.update(PRE_TOKEN.findall(text.as_py()))
+            if len(counts) > REMEMBERED:
+                counts = Counter(dict(counts.most_common(REMEMBERED // 2)))
+        words, n = zip(*counts.most_common(size), strict=True) if counts else ([], [])
+        yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(n, pa.int64())], ["word", "n"])
+
+    counts = texts.select("text").mapInArrow(summarise, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return [row["word"] for row in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
 
 
 def count_tokens(
@@ -59,8 +64,7 @@ def count_tokens(
     """
     path = tokenizer or default_tokenizer()
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    encoder = load_tokenizer(path)
-    frequent = {w: len(encoder.encode(w, add_special_tokens=False).ids) for w in frequent_pre_tokens(texts)}
+    frequent = {w: len(fast_encoding(path).encode_ordinary(w)) for w in frequent_pre_tokens(texts)}
     table = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,7 +73,7 @@ def count_tokens(
         def tokens(text: str) -> int:
             if is_plain(text, path):
                 return sum(map(lengths.__getitem__, PRE_TOKEN.findall(text)))
-            return len(lengths.tokenizer.encode(text, add_special_tokens=False).ids)
+            return len(load_tokenizer(path).encode(text, add_special_tokens=False).ids)
 
         for batch in batches:
             counts = pa.array([tokens(t.as_py()) for t in batch["text"]], pa.int64())

@@ -1,7 +1,7 @@
 """Byte-level BPE ids and pre-tokens inside Spark tasks, equal to what the tokenizer file gives.
 
 Texts of ordinary Latin characters take a faster way than the tokenizers library: ``re`` splits them into
-the same pre-tokens, or tiktoken encodes them with the file's own vocabulary. Any other character may fall
+the same pre-tokens, which tiktoken encodes with the file's own vocabulary when they are first seen. Any other character may fall
 in different classes in different Unicode versions, so such texts go to the library itself, and so do those
 that hold a special token's string.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
 #: Pre-tokens of a text of ordinary characters: contractions, words, numbers and signs with the space before
@@ -18,6 +19,8 @@ from functools import lru_cache
 PRE_TOKEN = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
 #: The rule of byte-level BPE in tiktoken's notation.
 SPLIT_RULE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Pre-tokens that a Python worker remembers before it starts anew; about 150 bytes each.
+REMEMBERED = 1_000_000
 #: Characters outside ASCII text, Latin letters with accents and typographic quotes and dashes.
 UNUSUAL = re.compile("[^\t\n\r -~¡-±´-¸º»¿-ſ–—‘’“”…]")
 
@@ -66,8 +69,21 @@ def fast_encoding(path: str):
     return tiktoken.Encoding("file", pat_str=SPLIT_RULE, mergeable_ranks=ranks, special_tokens={})
 
 
-def encode(text: str, path: str) -> list[int]:
-    """Token ids of a text, as the library gives them without added special tokens."""
-    if is_plain(text, path):
-        return fast_encoding(path).encode_ordinary(text)
-    return load_tokenizer(path).encode(text, add_special_tokens=False).ids
+class PieceIds(dict):
+    """Ids of each pre-token as little-endian unsigned 32-bit numbers, encoded when it is first seen."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        self.path, self.encoding = path, fast_encoding(path)
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        ids = self[word] = array("I", self.encoding.encode_ordinary(word)).tobytes()
+        return ids
+
+    def of(self, text: str) -> bytes:
+        """Ids of a text, as the library gives them without added special tokens."""
+        if is_plain(text, self.path):
+            return b"".join(map(self.__getitem__, PRE_TOKEN.findall(text)))
+        return array("I", load_tokenizer(self.path).encode(text, add_special_tokens=False).ids).tobytes()
