@@ -36,15 +36,16 @@ def exact_copies(
         raise ValueError(f"keep is 'smallest' or 'largest', not {keep!r}")
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), (ascii_lower(text) if fold_case else text).alias("text"))
-    rows = rows.withColumn("hash", F.md5(F.col("text").cast("binary")))
+    # Exploding one value keeps Spark from normalising the text anew for each hash.
+    rows = rows.select("id", F.explode(F.array("text")).alias("text"))
     best = F.min("id") if keep == "smallest" else F.max("id")
     groups = (
-        rows.groupBy("hash", "text")
+        rows.groupBy(F.md5(F.col("text").cast("binary")).alias("hash"), "text")
         .agg(best.alias("keep_id"), F.count("*").alias("group_size"))
-        .select("hash", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
+        .select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
     )
-    members = rows.select("id", "hash", F.sha2("text", 256).alias("text_sha256"))
-    return members.join(groups, ["hash", "text_sha256"]).select(
+    members = rows.select("id", F.sha2("text", 256).alias("text_sha256"))
+    return members.join(groups, "text_sha256").select(
         F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
