@@ -216,9 +216,9 @@ def near_copies(
         raise ValueError("percent is 80 to 100")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = save(describe_sets(texts, words, percent), "sets")
-    classes = described.rows.where("n > 0").groupBy("same").agg(F.min("id").alias("first"))
-    firsts = save(described.rows.join(classes.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"]), "classes")
     rows = save(described.rows.select("id", "n", "same"), "rows")
+    classes = rows.rows.where("n > 0").groupBy("same").agg(F.min("id").alias("first"))
+    firsts = save(described.rows.join(classes.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"]), "classes")
     described.drop()
     entries = firsts.rows.select("id", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
