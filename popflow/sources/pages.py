@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 
 DEFAULT_DATASET = "popest_release_2023"
 
-# href value of an anchor element, quoted with " or '; the tag and attribute names in any case.
-ANCHOR_HREF = r"""(?i)<a\s[^>]*?\bhref\s*=\s*["']([^"']*)["']"""
+# The value of an attribute: quoted with " or ', or bare.
+VALUE = r"""(?:"[^"]*"|'[^']*'|[^\s"'>]++)"""
+# href value of an anchor element, after any other attributes; tag and attribute names in any case.
+ANCHOR_HREF = rf"""(?i)<a(?:\s++(?!href\s*=)[^\s=>]++(?:\s*=\s*{VALUE})?)*+\s++href\s*=\s*({VALUE})"""
 
 
 def anchor_hrefs(html: str = "html"):
-    """Every anchor href of a page, in page order."""
-    return F.regexp_extract_all(F.col(html), F.lit(ANCHOR_HREF), 1)
+    """Every anchor href of a page, in page order; links in comments don't count."""
+    shown = F.regexp_replace(F.col(html), r"(?s)<!--.*?-->", "")
+    quoted = F.regexp_extract_all(shown, F.lit(ANCHOR_HREF), 1)
+    return F.transform(quoted, lambda h: F.regexp_replace(h, "^[\"']|[\"']$", ""))
 
 
 def dataset_links(pages: DataFrame, name: str = DEFAULT_DATASET, suffix: str = ".xlsx") -> DataFrame:

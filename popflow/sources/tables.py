@@ -91,15 +91,13 @@ def table_path(tables_dir: str, name: str) -> str:
 def check_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Raise ``SchemaMismatch`` unless every file under ``path`` has the declared columns and types.
 
-    Footers of all files are merged (``mergeSchema``), so one drifting file among many is caught;
-    a column whose type differs between files fails the merge itself.
+    Each file's own footer is read, so a complete file can't hide an incomplete one.
     """
-    try:
-        found = spark.read.option("mergeSchema", "true").parquet(path).schema
-    except Exception as exc:
-        if "Failed to merge" in str(exc) or "CANNOT_MERGE" in str(exc):
-            raise SchemaMismatch(f"{path}: files disagree on column types") from exc
-        raise
+    for file in spark.read.parquet(path).inputFiles():
+        _check_file(spark.read.parquet(file).schema, file, schema)
+
+
+def _check_file(found: T.StructType, path: str, schema: T.StructType) -> None:
     by_name = {f.name: f.dataType for f in found.fields}
     problems = []
     for field in schema.fields:

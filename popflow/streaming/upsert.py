@@ -13,6 +13,7 @@ exactly-once table. No watermark is used, so a row is accepted however late it a
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,25 +44,22 @@ def read_curated(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(CURATED_SCHEMA).parquet(target).select(*SNAPSHOT_COLUMNS)
 
 
-def write_quarantine(raw: DataFrame, quarantine: str, label: str | None = None) -> None:
+def write_quarantine(raw: DataFrame, quarantine: str, label: str) -> None:
     """Write a batch's invalid rows, with their reason, under the batch label (replacing an earlier try)."""
-    rows = quarantined_snapshots(raw)
-    if label is None:
-        write_table(rows, quarantine)
-    else:
-        write_table(rows.withColumn("batch", F.lit(label)), quarantine, ("batch",), replace="partitions")
+    rows = quarantined_snapshots(raw).withColumn("batch", F.lit(label))
+    write_table(rows, quarantine, ("batch",), replace="partitions")
 
 
 def ingest_snapshots(spark: SparkSession, input_path: str, target: str, quarantine: str | None = None) -> None:
     """Curate raw extracts at ``input_path`` into ``target``, replacing only the periods present.
 
     Files that do not carry the declared columns and types are rejected before anything is
-    written. Invalid rows go to ``quarantine``. Re-running after a stop rewrites the same periods
+    written. Invalid rows go to ``quarantine``, next to those of other inputs. Re-running after a stop rewrites the same periods
     with the same rows.
     """
     raw = read_declared(spark, input_path, SNAPSHOT_SCHEMA, validate=True)
     if quarantine is not None:
-        write_quarantine(raw, quarantine)
+        write_quarantine(raw, quarantine, label=hashlib.sha256(input_path.encode()).hexdigest()[:16])
     write_table(curate_snapshots(raw), target, (PERIOD,), replace="partitions")
 
 
@@ -80,7 +78,7 @@ def merge_snapshots(
     and rewritten.
     """
     if quarantine is not None:
-        write_quarantine(batch, quarantine, label)
+        write_quarantine(batch, quarantine, label or "batch")
     periods = touched_periods(batch)
     if not periods:
         return []
@@ -149,7 +147,11 @@ def affected_t1(periods: Iterable[dt.date], months: int = 12) -> list[dt.date]:
 def refresh_series(
     spark: SparkSession, curated_target: str, deaths: DataFrame, series_target: str, t1s: list[dt.date], months: int = 12
 ) -> None:
-    """Recompute the monthly event series for the months ``t1s`` and replace those months."""
+    """Recompute the monthly event series for the months ``t1s`` and replace those months.
+
+    Each month also gets a row without an area. It replaces the month's old rows even when none are left,
+    and ``read_series`` leaves it out.
+    """
     from popflow.operators.registry import monthly_migration_series
 
     if not t1s:
@@ -158,7 +160,14 @@ def refresh_series(
     wanted = spark.createDataFrame([(t,) for t in t1s], "t1 date")
     series = monthly_migration_series(curated, deaths, months, t1_months=wanted)
     series = series.select("t1", "area", "event", F.col("num_people").cast("long").alias("num_people"))
-    write_table(series, series_target, ("t1",), replace="partitions")
+    marks = wanted.selectExpr("t1", "cast(null as string) as area", "cast(null as string) as event", "cast(null as bigint) as num_people")
+    write_table(series.unionByName(marks), series_target, ("t1",), replace="partitions")
+
+
+def read_series(spark: SparkSession, series_target: str) -> DataFrame:
+    """The monthly event series that ``refresh_series`` keeps: ``t1``, ``area``, ``event``, ``num_people``."""
+    series = spark.read.schema("area string, event string, num_people bigint, t1 date").parquet(series_target)
+    return series.where("area is not null").select("t1", "area", "event", "num_people")
 
 
 def stream_monthly_series(
@@ -171,6 +180,7 @@ def stream_monthly_series(
     months: int = 12,
     files_per_batch: int = 1,
     available_now: bool = True,
+    quarantine: str | None = None,
 ):
     """Keep the curated snapshots and the rolling monthly event series current as extracts arrive.
 
@@ -180,7 +190,7 @@ def stream_monthly_series(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        touched = merge_snapshots(s, batch, curated_target, label=f"b{batch_id}")
+        touched = merge_snapshots(s, batch, curated_target, quarantine, label=f"b{batch_id}")
         deaths = curate_deaths(read_declared(s, deaths_path, DEATHS_SCHEMA))
         refresh_series(s, curated_target, deaths, series_target, affected_t1(touched, months), months)
 

@@ -83,7 +83,7 @@ def test_stream_series_revises_months_when_late_rows_land(spark, tmp_path):
     upsert.stream_monthly_series(
         spark, os.path.join(str(landing), "arrival-*"), deaths_path, curated, series, str(tmp_path / "ckpt")
     )
-    got = sorted(tuple(r) for r in spark.read.parquet(series).select("t1", "area", "event", "num_people").collect())
+    got = rows_of(upsert.read_series(spark, series))
     deaths = curation.curate_deaths(spark.read.parquet(deaths_path))
     allrows = spark.createDataFrame(t0 + t1 + late, SNAP_SCHEMA)
     want = sorted(tuple(r) for r in monthly_migration_series(allrows, deaths, 12).collect())
