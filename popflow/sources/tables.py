@@ -71,6 +71,7 @@ PAGES_SCHEMA = T.StructType(
 
 DECLARED = {
     "registry_snapshots": SNAPSHOT_SCHEMA,
+    "neighbour_snapshots": SNAPSHOT_SCHEMA,
     "registry_deaths": DEATHS_SCHEMA,
     "practice_status": PRACTICE_STATUS_SCHEMA,
     "area_lookup": AREA_LOOKUP_SCHEMA,
@@ -155,6 +156,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has written itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for intermediate tables and streaming checkpoints.
 

@@ -3,9 +3,9 @@ Structured Streaming jobs that apply the same merge to every micro-batch.
 
 The curated table is Parquet partitioned by ``attribute_period``. A merge reads only the periods a
 batch touches (partition pruning), combines their rows with the batch's valid rows by the survival
-rule (a grouped ``min``, so order and repetition do not matter), cuts the lineage with a reliable
-checkpoint in the shared checkpoint folder, and rewrites just those periods with dynamic partition
-overwrite. Because the merge is idempotent, replaying a micro-batch after a lost executor or a
+rule (a grouped ``min``, so order and repetition do not matter), writes the result to a folder beside
+the table and then replaces just those periods from it. A merge that stops while it replaces them is
+finished from that folder before the next one reads the table, so no row is lost. Because the merge is idempotent, replaying a micro-batch after a lost executor or a
 restart from the streaming checkpoint gives the same table: at-least-once delivery yields an
 exactly-once table. No watermark is used, so a row is accepted however late it arrives.
 """
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ from popflow.sources.tables import (
     SNAPSHOT_SCHEMA,
     path_exists,
     read_declared,
-    work_root,
+    remove_folder,
     write_table,
 )
 
@@ -63,6 +64,18 @@ def ingest_snapshots(spark: SparkSession, input_path: str, target: str, quaranti
     write_table(curate_snapshots(raw), target, (PERIOD,), replace="partitions")
 
 
+def pending_folder(target: str) -> str:
+    """Where a merge keeps the months that it is about to replace in ``target``."""
+    return target.rstrip("/") + "-pending"
+
+
+def replace_pending(spark: SparkSession, target: str) -> None:
+    """Replace months of ``target`` by those of a completely written pending folder, if there is one."""
+    pending = pending_folder(target)
+    if path_exists(spark, os.path.join(pending, "_SUCCESS")):
+        write_table(spark.read.schema(CURATED_SCHEMA).parquet(pending), target, (PERIOD,), replace="partitions")
+
+
 def touched_periods(batch: DataFrame) -> list[dt.date]:
     """Distinct months of a batch's valid rows: a month-sized list, used to prune the merge."""
     return [r[0] for r in valid_snapshots(batch).select(PERIOD).distinct().collect()]
@@ -75,22 +88,21 @@ def merge_snapshots(
 
     For each (period, person) the latest extraction wins, ties by the curation rule, so merging the
     same batch twice, or batches in any order, gives the same table. Only touched periods are read
-    and rewritten.
+    and rewritten. One merge at a time may write to ``target``.
     """
     if quarantine is not None:
         write_quarantine(batch, quarantine, label or "batch")
     periods = touched_periods(batch)
     if not periods:
         return []
+    replace_pending(spark, target)  # left by a merge that stopped
     rows = valid_snapshots(batch).select(*SNAPSHOT_COLUMNS)
     if path_exists(spark, target):
         existing = read_curated(spark, target).where(F.col(PERIOD).isin(periods))
         rows = existing.unionByName(rows)
-    work_root(spark)
-    # The merged periods are materialised in the shared checkpoint folder before the table they
-    # were read from is overwritten.
-    merged = curate_snapshots(rows).checkpoint(eager=True)
-    write_table(merged, target, (PERIOD,), replace="partitions")
+    write_table(curate_snapshots(rows), pending_folder(target))
+    replace_pending(spark, target)
+    remove_folder(spark, pending_folder(target))
     return periods
 
 

@@ -1,6 +1,7 @@
 """Incremental writes and page links on small rows made for the tests."""
 
 import datetime as dt
+import shutil
 
 import numpy as np
 import pytest
@@ -30,6 +31,25 @@ def test_late_row_that_empties_a_month_clears_its_series(spark, tmp_path):
     assert upsert.read_series(spark, series).where("num_people > 0").count() == 0
 
 
+def test_merge_that_stops_while_it_replaces_a_month_loses_no_rows(spark, tmp_path, monkeypatch):
+    curated, month, write = str(tmp_path / "curated"), dt.date(2023, 1, 1), upsert.write_table
+    upsert.merge_snapshots(spark, extract(spark, (month, 1)), curated)
+
+    def stop(rows, path, *args, **kwargs):
+        if path != curated:
+            return write(rows, path, *args, **kwargs)
+        shutil.rmtree(tmp_path / "curated" / "attribute_period=2023-01-01")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(upsert, "write_table", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        upsert.merge_snapshots(spark, extract(spark, (month, 2)), curated)
+    monkeypatch.setattr(upsert, "write_table", write)
+    upsert.merge_snapshots(spark, extract(spark, (month, 2)), curated)
+    assert sorted(r["person_id"] for r in upsert.read_curated(spark, curated).collect()) == [1, 2]
+    assert [p.name for p in tmp_path.iterdir()] == ["curated"]
+
+
 def test_each_ingest_keeps_its_quarantine(spark, tmp_path):
     for month in (1, 2):
         extract(spark, (dt.date(2023, month, 2), month)).write.parquet(str(tmp_path / f"raw{month}"))
