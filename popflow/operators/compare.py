@@ -24,6 +24,7 @@ from popflow.functions.columns import (
     suppressed_label,
     top_code_age,
 )
+from popflow.sources.registry import curate_snapshots
 from popflow.sources.tables import materialise
 
 OFFICIAL = "ONS"
@@ -244,3 +245,34 @@ def profile_divergence(profile: DataFrame) -> DataFrame:
     return j.select(
         *group, "source_a", "source_b", F.when((F.col("null_a") == 0) & (F.col("null_b") == 0), F.coalesce("tvd", F.lit(0.0))).alias("tvd")
     )
+
+
+def source_gap_report(combined: DataFrame, min_age: int = MIN_AGE) -> DataFrame:
+    """How far each registry series lies from the official migrant count, in a fixed order.
+
+    ``gap_left`` is the part of the registry's gap that a source still has, so the adjusted registry has 0.5
+    when leaving out practices that didn't report closes half of it.
+    """
+    migrants = combined.where((F.col("age_num") >= min_age) & F.col("event").isin("immigrations", "emigrations"))
+    totals = migrants.groupBy("area", "event", "source").agg(strict_sum("num_people").alias("num_people"))
+    group = Window.partitionBy("area", "event")
+    of = lambda source, value: F.max(F.when(F.col("source") == source, F.col(value))).over(group)
+    gaps = totals.withColumn("gap", F.col("num_people") - of(OFFICIAL, "num_people"))
+    gaps = gaps.withColumn("gap_left", safe_share("gap", of(REGISTRY, "gap")))
+    place = F.when(F.col("source") == REGISTRY, 0).when(F.col("source") == ADJUSTED, 1).otherwise(2)
+    numbered = number_rows(gaps, [F.col("event").asc(), F.col("area").asc(), place.asc()])
+    return numbered.select("position", "event", "area", "source", "num_people", "gap", "gap_left")
+
+
+def population_trend(events: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Registry population at 1 June against the official one, for each area and year that both cover.
+
+    ``events`` are the official events of all areas. ``ratio_change`` compares with the calendar year before.
+    """
+    official = events.where("event = 'population'").groupBy("area", "year").agg(strict_sum("num_people").alias("official"))
+    june = snapshots.where((F.month("attribute_period") == 6) & (F.dayofmonth("attribute_period") == 1))
+    registry = curate_snapshots(june).groupBy("area", F.year("attribute_period").alias("year")).agg(F.count("*").alias("registry"))
+    both = official.join(registry, ["area", "year"]).withColumn("ratio", safe_share("registry", "official"))
+    # One year back by value, so a missing year gives NULL.
+    last_year = F.max("ratio").over(Window.partitionBy("area").orderBy("year").rangeBetween(-1, -1))
+    return both.select("area", "year", "official", "registry", "ratio", (F.col("ratio") - last_year).alias("ratio_change"))

@@ -273,6 +273,26 @@ def registry_vs_official_flows(internal_moves: DataFrame, od: DataFrame, lookup:
 BLOCKING_PROBLEMS = ("self_flow", "negative", "duplicate_key")
 
 
+def flow_distance_decay(od: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Moves of every origin and destination with their distance, and how far each origin's leavers go.
+
+    ``prop_out`` is the pair's share of the origin's moves, ``prop_within`` the share of all destinations that
+    are no farther away. Pairs with NULL moves add nothing. A window holds one origin's destinations.
+    """
+    moves = od.select("outla", "inla", row_moves(od).cast("double").alias("moves"), F.lit(True).alias("moved"))
+    moves = moves.groupBy("outla", "inla", "moved").agg(strict_sum("moves").alias("moves"))
+    both = moves.join(pairs.select("outla", "inla", "distance_km", "adjacent"), ["outla", "inla"], "full")
+    both = both.withColumn("moves", F.when(F.col("moved"), F.col("moves")).otherwise(0.0))
+    origin, placed = Window.partitionBy("outla"), F.col("distance_km").isNotNull()
+    nearer = origin.orderBy("distance_km").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    within = F.coalesce(F.sum(F.when(placed, F.col("moves"))).over(nearer), F.lit(0.0))
+    summed = both.select("*", F.sum("moves").over(origin).alias("total"), F.when(placed, within).alias("within"))
+    return summed.select(
+        "outla", "inla", "distance_km", "adjacent", "moves",
+        safe_share("moves", "total").alias("prop_out"), safe_share("within", "total").alias("prop_within"),
+    )
+
+
 def validate_od_moves(od: DataFrame) -> DataFrame:
     """Structural problems per (outla, inla, sex): self flows, negative cells, NULL cells, repeated keys.
 

@@ -27,10 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from popflow.functions.columns import decade_band, five_year_band, safe_share
+from popflow.functions.columns import NOT_REPORTING, decade_band, five_year_band, safe_share
 from popflow.operators.compare import ADJUSTED, REGISTRY
-from popflow.operators.movements import attach_site_status, movements_from_pairs, paired_months
-from popflow.sources.tables import materialise
+from popflow.operators.movements import attach_site_status, movements_from_pairs, paired_months, paired_months_all
+from popflow.sources.registry import as_date, curate_snapshots
+from popflow.sources.tables import broadcast_if_bounded, materialise
 
 # The replicate draws run on the executors with this module's code shipped alongside.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -49,24 +50,27 @@ LEVELS = (
 
 
 def people_at_risk(
-    snapshots: DataFrame, deaths: DataFrame, status: DataFrame, t1: dt.date | str = "2023-06-01", months: int = 12
+    snapshots: DataFrame, deaths: DataFrame, status: DataFrame, t1: dt.date | str | None = "2023-06-01", months: int = 12
 ) -> DataFrame:
     """People registered at t0 who did not die by t1, with ``emigrated`` 1 if they left their area.
 
-    A departure that non-reporting by a practice explains (flagged ``missing``) is not counted as
-    emigration. Age, segment and practice are those at t0.
+    People whose practice did not report at t1 are left out: whether they stayed is unknown. Age, segment
+    and practice are those at t0. Without a ``t1``, every month that has one ``months`` earlier is used, and a
+    person counts once for each.
     """
-    pairs = paired_months(snapshots, t1, months).where(F.col("r0").isNotNull())
+    pairs = paired_months_all(snapshots, months) if t1 is None else paired_months(snapshots, t1, months)
+    pairs = pairs.where(F.col("r0").isNotNull())
     moves = movements_from_pairs(pairs, deaths, 0, keep_t0=True)
     from_t0 = moves.where(F.col("status").isin("stayer", "emigrant", "death"))
     flagged = attach_site_status(from_t0, status)
-    out = flagged.where(F.col("status") != "death").select(
+    reported = ~F.coalesce(F.col("emigrant_status_desc").isin(*NOT_REPORTING), F.lit(False))
+    out = flagged.where((F.col("status") != "death") & reported).select(
         "person_id",
         "area",
         F.col("age_t0").alias("age"),
         F.col("state_t0").alias("state_name"),
         F.col("emigrant_practice_code").alias("practice_code"),
-        ((F.col("status") == "emigrant") & (F.col("migrant_data_status") == "complete")).cast("int").alias("emigrated"),
+        (F.col("status") == "emigrant").cast("int").alias("emigrated"),
     )
     return out
 
@@ -142,9 +146,13 @@ def score_people(people: DataFrame, rates: list[DataFrame], fitted: bool = False
 def migration_rate_model(
     snapshots: DataFrame, deaths: DataFrame, status: DataFrame, t1: dt.date | str = "2023-06-01", months: int = 12
 ) -> DataFrame:
-    """Yearly chance of emigrating for every person registered at t0, from the smoothed cell rates."""
-    people = people_at_risk(snapshots, deaths, status, t1, months)
-    return score_people(people, fit_emigration_rates(people), fitted=True)
+    """Yearly chance of emigrating for every person registered at t1, from the rates of all comparable months.
+
+    It is NULL only in an area that no earlier month has.
+    """
+    rates = fit_emigration_rates(people_at_risk(snapshots, deaths, status, None, months))
+    registered = curate_snapshots(snapshots.where(F.col("attribute_period") == F.lit(as_date(t1))))
+    return score_people(registered, [broadcast_if_bounded(r) for r in rates])
 
 
 def log_loss(scored: DataFrame, people: DataFrame) -> float:

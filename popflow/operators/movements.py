@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from popflow.functions.columns import NOT_REPORTING
@@ -64,10 +64,13 @@ def comparable_months(snapshots: DataFrame, months: int = 12) -> DataFrame:
 def paired_months_all(snapshots: DataFrame, months: int = 12, t1_months: DataFrame | None = None) -> DataFrame:
     """``paired_months`` for every comparable t1 at once (or for the t1 values in ``t1_months``)."""
     _check_months(months)
-    valid = valid_snapshots(snapshots)
     targets = comparable_months(snapshots, months)
     if t1_months is not None:
         targets = targets.join(t1_months.select("t1"), "t1", "left_semi")
+    # As a list of months, they prune the scan and rows aren't shuffled to meet them.
+    t1s = [r["t1"] for r in targets.collect()]
+    wanted = sorted({*t1s, *(shift_months(t, -months) for t in t1s)})
+    valid = valid_snapshots(snapshots).where(F.col("attribute_period").isin(wanted))
     roles = valid.select(
         "*",
         F.explode(
@@ -77,7 +80,7 @@ def paired_months_all(snapshots: DataFrame, months: int = 12, t1_months: DataFra
             )
         ).alias("r"),
     ).select("*", F.col("r.role").alias("role"), F.col("r.t1").alias("t1"))
-    roles = roles.join(targets.select("t1"), "t1", "left_semi")
+    roles = roles.where(F.col("t1").isin(t1s))
     return (
         roles.groupBy("t1", "person_id")
         .agg(
@@ -93,7 +96,8 @@ def movements_from_pairs(pairs: DataFrame, deaths: DataFrame, min_age: int = 0,
 
     Columns: t1, t0, person_id, area, status, state_name, age, emigrant_practice_code (the
     person's practice at t0, in any area) and immigrant_practice_code (at t1); with ``keep_t0``
-    also age_t0 and state_t0, the person's age and segment at t0 (NULL if absent then).
+    also age_t0, state_t0 and area_t0, the person's age, segment and area at t0, and area_t1 (NULL if
+    absent then).
     """
     d = deaths.select("person_id", "death_date")
     j = pairs.join(d, "person_id", "left")
@@ -131,6 +135,8 @@ def movements_from_pairs(pairs: DataFrame, deaths: DataFrame, min_age: int = 0,
         r1["practice_code"].alias("immigrant_practice_code"),
         r0["age"].alias("age_t0"),
         r0["state_name"].alias("state_t0"),
+        r0["area"].alias("area_t0"),
+        r1["area"].alias("area_t1"),
         F.explode(F.filter(F.array(from_t0, from_t1), lambda x: x.isNotNull())).alias("m"),
     ).select(
         "t1",
@@ -142,7 +148,7 @@ def movements_from_pairs(pairs: DataFrame, deaths: DataFrame, min_age: int = 0,
         "m.age",
         "emigrant_practice_code",
         "immigrant_practice_code",
-        *(("age_t0", "state_t0") if keep_t0 else ()),
+        *(("age_t0", "state_t0", "area_t0", "area_t1") if keep_t0 else ()),
     )
     if min_age > 0:
         out = out.where(F.col("age") >= min_age)
@@ -160,6 +166,32 @@ def person_movements(
     return movements_from_pairs(paired_months(snapshots, t1, months), deaths, min_age).select(*MOVEMENT_COLUMNS)
 
 
+def traced_migrations(
+    snapshots: DataFrame, deaths: DataFrame, neighbour: DataFrame, t1: dt.date | str = "2023-06-01", months: int = 12
+) -> DataFrame:
+    """Where immigrants were at t0 and emigrants are at t1, counted per area and direction.
+
+    ``place`` is ``region`` for another area of the same registry, else ``neighbour`` for a row in the
+    neighbouring registry, else ``untraced``. The pairing already holds both areas of a person, so only the
+    neighbouring registry is joined, once by person.
+    """
+    moves = movements_from_pairs(paired_months(snapshots, t1, months), deaths, keep_t0=True)
+    moves = moves.where(F.col("status").isin("immigrant", "emigrant"))
+    beyond = paired_months(neighbour, t1, months).select(
+        "person_id", F.col("r0.area").alias("beyond_t0"), F.col("r1.area").alias("beyond_t1")
+    )
+    came = F.col("status") == "immigrant"
+    inside = F.when(came, F.col("area_t0")).otherwise(F.col("area_t1"))
+    outside = F.when(came, F.col("beyond_t0")).otherwise(F.col("beyond_t1"))
+    place = F.when(inside.isNotNull(), "region").when(outside.isNotNull(), "neighbour").otherwise("untraced")
+    counts = (
+        moves.join(beyond, "person_id", "left")
+        .groupBy("area", "status", place.alias("place"), F.coalesce(inside, outside).alias("other_area"))
+        .agg(F.count("*").alias("n_people"))
+    )
+    return counts.withColumn("share", F.col("n_people") / F.sum("n_people").over(Window.partitionBy("area", "status")))
+
+
 def attach_site_status(records: DataFrame, status: DataFrame) -> DataFrame:
     """Add each migrant's practice statuses in the opposite month and the coverage flag.
 

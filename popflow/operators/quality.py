@@ -8,14 +8,11 @@ practice, a month or a person's history in one task beyond that key's own rows.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from popflow.functions.columns import NOT_REPORTING
-from popflow.operators.movements import person_movements
-from popflow.sources.registry import SNAPSHOT_COLUMNS, quarantined_snapshots
+from popflow.sources.registry import SNAPSHOT_COLUMNS, curate_snapshots, quarantined_snapshots
 
 LATE_AFTER_DAYS = 31
 
@@ -93,8 +90,20 @@ def approx_migrant_age_quantiles(moves: DataFrame, accuracy: int = 10000) -> Dat
     )
 
 
-def migrant_age_quantiles(snapshots: DataFrame, deaths: DataFrame, t1: dt.date | str = "2023-06-01", months: int = 12) -> DataFrame:
-    return approx_migrant_age_quantiles(person_movements(snapshots, deaths, t1, months, 0))
+def age_consistency(snapshots: DataFrame, feed: str) -> DataFrame:
+    """Whether the stated age of every curated row is the one that its birth date implies.
+
+    A birthday on the snapshot day counts as reached. ``age_check`` is ``unknown`` without an age or birth date.
+    """
+    day_of_year = lambda c: F.month(c) * 100 + F.dayofmonth(c)
+    reached = day_of_year("birth_date") <= day_of_year("attribute_period")
+    implied = F.year("attribute_period") - F.year("birth_date") - F.when(reached, 0).otherwise(1)
+    rows = curate_snapshots(snapshots).withColumn("implied_age", F.when(F.col("birth_date").isNotNull(), implied))
+    same = F.col("age") == F.col("implied_age")
+    return rows.select(
+        F.lit(feed).alias("feed"), "attribute_period", "person_id", "area", "birth_date", "age", "implied_age",
+        F.when(same.isNull(), "unknown").when(same, "agrees").otherwise("disagrees").alias("age_check"),
+    )
 
 
 def unreported_practice_months(

@@ -152,6 +152,13 @@ def practice_list_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.practice_list_sizes(raw_snapshots(spark, tables_dir))
 
 
+def registry_age_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    own, other = (
+        quality.age_consistency(read_table(spark, tables_dir, feed), feed) for feed in ("registry_snapshots", "neighbour_snapshots")
+    )
+    return own.unionByName(other)
+
+
 def unreported_practice_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unreported_practice_months(curated_snapshots(spark, tables_dir), curated_status(spark, tables_dir))
 
@@ -229,6 +236,11 @@ def practice_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.practice_transfers(raw_snapshots(spark, tables_dir), T1, MONTHS)
 
 
+def traced_migrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    neighbour = read_table(spark, tables_dir, "neighbour_snapshots")
+    return movements.traced_migrations(raw_snapshots(spark, tables_dir), curated_deaths(spark, tables_dir), neighbour, T1, MONTHS)
+
+
 # Coverage adjustment ------------------------------------------------------------------------------
 
 
@@ -307,6 +319,14 @@ def population_coverage_ratio(spark: SparkSession, tables_dir: str) -> DataFrame
     return compare.population_coverage_ratio(combined(spark, tables_dir))
 
 
+def source_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return compare.source_gap_report(combined(spark, tables_dir))
+
+
+def official_vs_registry_population_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return compare.population_trend(official_events_all_areas(spark, tables_dir), raw_snapshots(spark, tables_dir))
+
+
 def profile_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare.profile_divergence(age_profile(spark, tables_dir))
 
@@ -358,6 +378,10 @@ def flow_band_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flows.flow_band_profile(flows.checked_od_moves(od(spark, tables_dir)), lookup(spark, tables_dir))
 
 
+def flow_distance_decay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flows.flow_distance_decay(flows.checked_od_moves(od(spark, tables_dir)), read_table(spark, tables_dir, "area_pairs"))
+
+
 def validate_od_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flows.validate_od_moves(od(spark, tables_dir))
 
