@@ -6,8 +6,6 @@ whole-stage code generation and never runs Python per row.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,14 +43,6 @@ def strict_sum(c: str | Column) -> Column:
     return F.when(F.count(c) == F.count(F.lit(1)), F.sum(c))
 
 
-def row_total(columns: Sequence[str]) -> Column:
-    """Sum of several columns of one row; NULL if any of them is NULL."""
-    expr = F.col(columns[0])
-    for c in columns[1:]:
-        expr = expr + F.col(c)
-    return expr
-
-
 def safe_share(part: str | Column, total: str | Column) -> Column:
     """``part / total``, NULL when the total is NULL or zero."""
     return F.try_divide(col(part), F.nullif(col(total), F.lit(0)))
@@ -153,14 +143,6 @@ def signed_by_sex(value: str | Column, sex: str | Column, positive: str = "Male"
     return F.when(s == positive, v).when(s.isNotNull(), -v)
 
 
-def in_values(c: str | Column, values: Iterable) -> Column:
-    return col(c).isin(list(values))
-
-
-def month_start_shift(period: str | Column, months: int) -> Column:
-    return F.add_months(col(period), months)
-
-
 def clean_name(text: str | Column) -> Column:
     """Snake-case a header: lower-case, runs of non-alphanumerics to ``_``, trimmed, ``x`` if empty."""
     s = F.regexp_replace(F.lower(col(text)), r"[^a-z0-9]+", "_")

@@ -53,11 +53,6 @@ def rejection_reason(period: str = "attribute_period") -> Column:
     )
 
 
-def is_valid_row() -> Column:
-    """True for rows that pass every validation check (NULL-safe)."""
-    return F.coalesce(rejection_reason().isNull(), F.lit(True))
-
-
 def valid_snapshots(raw: DataFrame) -> DataFrame:
     """Rows of the raw feed that pass validation; quarantined rows take no further part."""
     return raw.where(rejection_reason().isNull())
