@@ -30,6 +30,8 @@ UNITS = frozenset(
     "c f k pa bar v w kw mw j kj cal kcal hz khz mhz ghz b kb mb gb tb usd eur gbp dollars euros pounds cents percent".split()
 )
 CAPITALISED, NUMBER, UNIT, ENDS = 1, 2, 4, 8
+#: Stands between texts that are worked on together; no word holds white space. Then the words of such a group.
+BREAK, GROUP = "\n.", 50_000
 
 
 class TemplateCodes(WordCodes):
@@ -61,6 +63,21 @@ def template(words: list[str], codes: TemplateCodes) -> tuple[np.ndarray, np.nda
     return out, name | number | unit
 
 
+def text_groups(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, list[str]]]:
+    """Number of the first text, where each text starts, and the words of about ``GROUP`` words of texts.
+
+    A ``BREAK`` follows every text. Short texts cost little this way, and a very long one is a group of its own.
+    """
+    first, starts, words = 0, [], []
+    for i, text in enumerate(texts, 1):
+        starts.append(len(words))
+        words += (text.as_py() or "").split()
+        words.append(BREAK)
+        if len(words) >= GROUP or i == len(texts):
+            yield first, np.array(starts), words
+            first, starts, words = i, [], []
+
+
 def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
     """Windows of ``id`` and ``text``: id, ``at`` (first word), ``window`` (code), ``slots`` (what placeholders held).
 
@@ -73,18 +90,21 @@ def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> Data
         codes, bits = TemplateCodes(), None if table.value is None else np.unpackbits(table.value).view(bool)
         for batch in batches:
             rows = []
-            for i, text in enumerate(batch["text"]):
-                words = (text.as_py() or "").split()
+            for first, starts, words in text_groups(batch["text"]):
                 if len(words) < WINDOW:
                     continue
                 shape, held = template(words, codes)
                 windows = window_codes(mixed(shape), WINDOW)
-                use = np.convolve(held, np.ones(WINDOW, int), "valid") <= WINDOW - LITERALS
+                taken = held.astype(int)
+                taken[[*(starts[1:] - 1), -1]] = WINDOW  # no window reaches over a break
+                use = np.convolve(taken, np.ones(WINDOW, int), "valid") <= WINDOW - LITERALS
                 if bits is not None:
                     use &= bits[windows % np.uint64(FILTER_BITS)]
-                for at in np.flatnonzero(use).tolist():
+                places = np.flatnonzero(use)
+                texts_of = np.searchsorted(starts, places, "right") - 1
+                for at, i in zip(places.tolist(), texts_of.tolist(), strict=True):
                     slots = [words[at + j].strip(".,;:!?").lower() for j in np.flatnonzero(held[at : at + WINDOW])]
-                    rows.append((i, at, windows[at].astype(np.int64), slots))
+                    rows.append((first + i, at - int(starts[i]), windows[at].astype(np.int64), slots))
             i, at, window, slots = zip(*rows, strict=True) if rows else [[]] * 4
             columns = [batch["id"].take(pa.array(i, pa.int64())), pa.array(at, pa.int64()), pa.array(window, pa.int64()), pa.array(slots, pa.list_(pa.string()))]
             yield pa.RecordBatch.from_arrays(columns, ["id", "at", "window", "slots"])
