@@ -29,6 +29,7 @@ UNITS = frozenset(
     "mm cm m km in ft yd mi miles mg g kg lb oz t ml l gal s sec seconds min minutes h hours days weeks months years "
     "c f k pa bar v w kw mw j kj cal kcal hz khz mhz ghz b kb mb gb tb usd eur gbp dollars euros pounds cents percent".split()
 )
+NUMERIC = re.compile(r"[-+]?[$€£]?\d[\d.,:/]*(%|[^\W\d_]*)")
 CAPITALISED, NUMBER, UNIT, ENDS = 1, 2, 4, 8
 #: Stands between texts that are worked on together; no word holds white space. Then the words of such a group.
 BREAK, GROUP = "\n.", 50_000
@@ -38,8 +39,10 @@ class TemplateCodes(WordCodes):
     """Codes of lower-cased words without outer punctuation; the last four bits say what the word may be."""
 
     def code(self, word: str) -> int:
+        if word.isalpha() and word.islower():  # most words
+            return super().code(word) & ~15 | UNIT * (word in UNITS)
         bare = word.strip(".,;:!?\"'()[]{}<>“”‘’…")
-        number = re.fullmatch(r"[-+]?[$€£]?\d[\d.,:/]*(%|[^\W\d_]*)", bare)
+        number = NUMERIC.fullmatch(bare)
         kind = CAPITALISED * (bare[:1].isupper() and not bare[1:2].isupper())
         kind |= NUMBER * bool(number) | UNIT * (bare.lower() in UNITS) | ENDS * word.rstrip("\"')]”’").endswith((".", "!", "?", ":"))
         return super().code(bare.lower()) & ~15 | kind
