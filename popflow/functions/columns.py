@@ -85,6 +85,13 @@ def age_number(label: str | Column, cap: int = 90) -> Column:
     return F.when(c == F.lit(f"{cap}+"), F.lit(float(cap))).otherwise(c.try_cast("double"))
 
 
+def age_on(birth_date: str | Column, day: str | Column) -> Column:
+    """Whole years from birth to ``day``; a birthday on that day counts."""
+    born, day = col(birth_date), col(day)
+    day_of_year = lambda c: F.month(c) * 100 + F.dayofmonth(c)
+    return F.year(day) - F.year(born) - F.when(day_of_year(born) <= day_of_year(day), 0).otherwise(1)
+
+
 def five_year_band(age_num: str | Column) -> Column:
     """``0-16``, ``17-19``, then five-year bands ``20-24`` ... ``85-89``, then ``90+``."""
     a = F.floor(col(age_num))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from popflow.functions.columns import NOT_REPORTING
+from popflow.functions.columns import NOT_REPORTING, age_on
 from popflow.sources.registry import SNAPSHOT_COLUMNS, curate_snapshots, quarantined_snapshots
 
 LATE_AFTER_DAYS = 31
@@ -95,10 +95,7 @@ def age_consistency(snapshots: DataFrame, feed: str) -> DataFrame:
 
     A birthday on the snapshot day counts as reached. ``age_check`` is ``unknown`` without an age or birth date.
     """
-    day_of_year = lambda c: F.month(c) * 100 + F.dayofmonth(c)
-    reached = day_of_year("birth_date") <= day_of_year("attribute_period")
-    implied = F.year("attribute_period") - F.year("birth_date") - F.when(reached, 0).otherwise(1)
-    rows = curate_snapshots(snapshots).withColumn("implied_age", F.when(F.col("birth_date").isNotNull(), implied))
+    rows = curate_snapshots(snapshots).withColumn("implied_age", age_on("birth_date", "attribute_period"))
     same = F.col("age") == F.col("implied_age")
     return rows.select(
         F.lit(feed).alias("feed"), "attribute_period", "person_id", "area", "birth_date", "age", "implied_age",

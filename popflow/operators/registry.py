@@ -24,7 +24,7 @@ from popflow.operators.movements import (
     paired_months_all,
     person_movements,
 )
-from popflow.sources.registry import as_date, curate_snapshots, shift_months
+from popflow.sources.registry import as_date, curate_deaths, curate_snapshots, shift_months
 from popflow.sources.tables import materialise
 
 ADJUSTED_METHOD = "removing known missing GP practices"
@@ -93,6 +93,26 @@ def registry_event_counts(
     return count_events(moves, uplift=uplift).select("event", "state_name", "age", "area", "num_people")
 
 
+def revision_history(snapshots: DataFrame, deaths: DataFrame, t1: dt.date | str = "2023-06-01", months: int = 12, vintages: int = 12) -> DataFrame:
+    """Event totals per area at t1 as they were known one to ``vintages`` months later.
+
+    ``deaths`` are the raw registrations. Each row counts once for every date by which it had arrived. The
+    date becomes part of the person's key, so all dates are curated and compared in one pass.
+    """
+    dates = [shift_months(as_date(t1), n) for n in range(1, vintages + 1)]
+
+    def as_known(rows: DataFrame, arrived: str) -> DataFrame:
+        midnight = lambda day: F.timestamp_seconds(F.unix_date(day) * 86400)
+        known = F.filter(F.array(*map(F.lit, dates)), lambda day: F.col(arrived) < midnight(day))
+        return rows.withColumn("known_at", F.explode(known)).withColumn("person_id", F.struct("known_at", "person_id")).drop("known_at")
+
+    moves = person_movements(as_known(snapshots, "extracted_at"), curate_deaths(as_known(deaths, "registered_at")), t1, months, min_age=0)
+    flows = moves.where(F.col("status") != "stayer")
+    return flows.groupBy(F.col("person_id.known_at").alias("known_at"), "area", status_to_event("status").alias("event")).agg(
+        F.count("*").alias("num_people")
+    )
+
+
 def net_migration(event_counts: DataFrame) -> DataFrame:
     """Immigrations minus emigrations per segment, age and area (an absent side counts 0)."""
     signed = F.when(F.col("event") == "immigrations", F.col("num_people")).otherwise(-F.col("num_people"))

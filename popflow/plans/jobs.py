@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from popflow.operators import compare, density, flows, mix, movements, official, quality, registry
+from popflow.operators import panel as repair
 from popflow.sources import pages, workbooks
 from popflow.sources import registry as curation
 from popflow.sources.tables import fresh_folder, read_table, write_table
@@ -73,6 +74,10 @@ def parse_estimate_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workbooks.parse_estimate_sheets(cells(spark, tables_dir))
 
 
+def estimate_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return workbooks.header_check(cells(spark, tables_dir))
+
+
 def dataset_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.dataset_links(read_table(spark, tables_dir, "release_pages"))
 
@@ -167,6 +172,18 @@ def recovered_absences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.recovered_absences(curated_snapshots(spark, tables_dir), curated_status(spark, tables_dir))
 
 
+def repaired_registry_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the repaired panel, partitioned by month, for jobs that follow people over time."""
+    panel = repair.repaired_panel(curated_snapshots(spark, tables_dir), curated_status(spark, tables_dir))
+    target = fresh_folder(spark, "repaired-panel")
+    write_table(panel.hint("rebalance", "attribute_period"), target, ("attribute_period",))
+    return spark.read.schema(panel.schema).parquet(target).select(*panel.columns)
+
+
+def arrival_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repair.arrival_retention(repaired_registry_panel(spark, tables_dir), curated_status(spark, tables_dir))
+
+
 def registration_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.registration_spells(curated_snapshots(spark, tables_dir))
 
@@ -194,6 +211,10 @@ def registry_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.registry_event_counts(raw_snapshots(spark, tables_dir), curated_deaths(spark, tables_dir), T1, MONTHS)
 
 
+def migration_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry.revision_history(raw_snapshots(spark, tables_dir), read_table(spark, tables_dir, "registry_deaths"), T1, MONTHS)
+
+
 def net_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.net_migration(registry_event_counts(spark, tables_dir))
 
@@ -283,6 +304,13 @@ def combined(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def refresh_comparison_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every table of the comparison as one set, to a new folder."""
+    from popflow.plans.refresh import refresh_comparison
+
+    return refresh_comparison(spark, tables_dir, fresh_folder(spark, "comparison"))
+
+
 def compare_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare.compare_counts(combined(spark, tables_dir))
 

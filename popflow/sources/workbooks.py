@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from popflow.functions.columns import clean_name
+from popflow.sources.tables import SchemaMismatch
 
 NUMBERED_SHEETS = ("1", "2", "3", "4", "5")
 HEADER_MARKER = "LAD code"
@@ -30,6 +31,14 @@ MEASURE_COLUMNS = (
     "combined_emigration_average_mean_note_3_note_4_note9",
     "combined_immigration_average_mean_note_3_note_4_note_9",
 )
+# The measure of each numbered sheet; all have the text columns and a year besides.
+SHEET_MEASURES = {
+    "1": "population_average_mean_note_3_note_4",
+    "2": "live_births",
+    "3": "deaths",
+    "4": "combined_immigration_average_mean_note_3_note_4_note_9",
+    "5": "combined_emigration_average_mean_note_3_note_4_note9",
+}
 RAW_COLUMNS = ("file", "sheet", "row_no", "table_title") + TEXT_COLUMNS + YEAR_COLUMNS + MEASURE_COLUMNS
 
 
@@ -68,6 +77,28 @@ def sheet_headers(cells: DataFrame, header_rows: DataFrame | None = None) -> Dat
     )
 
 
+def header_check(cells: DataFrame) -> DataFrame:
+    """Expected and found columns of every numbered sheet: ``found``, ``missing`` or ``unexpected``.
+
+    A sheet that is absent or has no header row misses all its columns.
+    """
+    columns = {s: [*TEXT_COLUMNS, YEAR_COLUMNS[s != "1"], measure] for s, measure in SHEET_MEASURES.items()}
+    wanted = F.array(*(F.struct(F.lit(s).alias("sheet"), F.lit(c).alias("name")) for s, names in columns.items() for c in names))
+    expected = cells.select("file").distinct().select("file", F.inline(wanted)).withColumn("expected", F.lit(True))
+    headers = sheet_headers(cells.where(F.col("sheet").isin(list(NUMBERED_SHEETS))))
+    found = headers.groupBy("file", "sheet", "name").agg(F.min_by("header", "col_no").alias("header"), F.min("col_no").alias("col_no"))
+    status = F.when(F.col("col_no").isNull(), "missing").when(F.col("expected"), "found").otherwise("unexpected")
+    both = expected.join(found, ["file", "sheet", "name"], "full")
+    return both.select("file", "sheet", "name", status.alias("status"), "header", "col_no")
+
+
+def require_headers(cells: DataFrame) -> None:
+    """Raise ``SchemaMismatch`` if a numbered sheet lacks an expected column."""
+    missing = header_check(cells).where("status = 'missing'").select("file", "sheet", "name").sort("file", "sheet", "name").take(20)
+    if missing:
+        raise SchemaMismatch("estimate sheets lack columns: " + "; ".join(" ".join(row) for row in missing))
+
+
 def parse_estimate_sheets(
     cells: DataFrame, sheets: Sequence[str] = NUMBERED_SHEETS, marker: str = HEADER_MARKER, max_row: int = 100
 ) -> DataFrame:
