@@ -10,7 +10,7 @@ from popflow.llm.decontamination import find_benchmark
 from popflow.llm.exact_dedup import exact_copies
 from popflow.llm.license_scan import license_passages
 from popflow.llm.packing import pack_documents, plan
-from popflow.llm.passages import shared_passages
+from popflow.llm.passages import chains, shared_passages
 from popflow.llm.sharding import even_shards
 from popflow.llm.similarity_join import near_copies
 from popflow.llm.token_counts import count_tokens
@@ -129,6 +129,11 @@ def test_passages_benchmark_and_licences(spark):
     assert [(r["doc_id"], r["license"]) for r in license_passages(docs).collect()] == [(4, "MIT")]
 
 
+def test_second_long_passage_is_one_chain():
+    first, second = [(x, x) for x in range(0, 300, 9)], [(x, x) for x in range(360, 660, 9)]
+    assert sorted(chains(first + second)) == [first, second]
+
+
 def test_toxic_segments_and_scores(spark):
     assert [(s.start, s.end, s.score) for s in segments([(0, 3.0), (2, 3.0), (20, 2.0)])] == [(0, 3, 5.0), (20, 21, 2.0)]
     rng = random.Random(4)
