@@ -134,6 +134,17 @@ def test_second_long_passage_is_one_chain():
     assert sorted(chains(first + second)) == [first, second]
 
 
+def test_passages_made_of_parts_of_earlier_documents(spark):
+    rng, texts = random.Random(5), []
+    for _ in range(12):
+        parts = [prose(rng, 35, 10**6) for _ in range(2)]
+        for held in (parts[:1], parts[1:], parts, parts):
+            texts.append(" ".join(sum([prose(rng, 60, 10**6), *held, prose(rng, 60, 10**6)], [])))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r["doc_id"], r["other_id"]): r["n_words"] for r in shared_passages(docs).collect()}
+    assert found == {pair: 70 for i in range(2, 48, 4) for pair in ((i, i + 1), (i + 1, i))}
+
+
 def test_toxic_segments_and_scores(spark):
     assert [(s.start, s.end, s.score) for s in segments([(0, 3.0), (2, 3.0), (20, 2.0)])] == [(0, 3, 5.0), (20, 21, 2.0)]
     rng = random.Random(4)
