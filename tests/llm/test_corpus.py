@@ -145,6 +145,16 @@ def test_passages_made_of_parts_of_earlier_documents(spark):
     assert found == {pair: 70 for i in range(2, 48, 4) for pair in ((i, i + 1), (i + 1, i))}
 
 
+def test_passages_with_every_eighth_word_changed(spark):
+    rng, texts = random.Random(6), []
+    for _ in range(20):
+        base = prose(rng, 63, 10**6)
+        for copy in (base, [f"new{i}" if i % 8 == 7 else w for i, w in enumerate(base)]):
+            texts.append(" ".join(prose(rng, 60, 10**6) + copy + prose(rng, 60, 10**6)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"] for r in shared_passages(docs).collect()} == set(range(40))
+
+
 def test_toxic_segments_and_scores(spark):
     assert [(s.start, s.end, s.score) for s in segments([(0, 3.0), (2, 3.0), (20, 2.0)])] == [(0, 3, 5.0), (20, 21, 2.0)]
     rng = random.Random(4)
