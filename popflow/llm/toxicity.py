@@ -48,22 +48,23 @@ def segments(hits: list[tuple[int, float]], cost: float = COST) -> list[Segment]
 
     Each segment's score can't be raised by making it longer or shorter; the words between hits cost ``cost``.
     """
-    kept: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum up to the end
+    # Start, end, sum before, sum up to the end, and the last earlier segment with a lower sum before it.
+    kept: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, -1
     for place, score in hits:
         total -= cost * (place - last - 1)
         start, before = place, total
         total, last = total + score, place
-        while kept:
+        while True:
             i = len(kept) - 1
             while i >= 0 and kept[i][2] >= before:
-                i -= 1
+                i = kept[i][4]
             if i < 0 or kept[i][3] >= total:
                 break
             start, before = kept[i][0], kept[i][2]
             del kept[i:]
-        kept.append((start, place + 1, before, total))
-    return [Segment(start, end, up_to - before) for start, end, before, up_to in kept]
+        kept.append((start, place + 1, before, total, i))
+    return [Segment(start, end, up_to - before) for start, end, before, up_to, _ in kept]
 
 
 def word_scores(toxic: np.ndarray, clean: np.ndarray, n_toxic: float, n_clean: float) -> np.ndarray:
@@ -83,10 +84,9 @@ class ToxicityModel:
     level: float = 0.0
 
     def passages(self, text: str) -> tuple[list[Segment], int]:
-        """Segments of a text, and its number of words. Only a word's first place counts, as in the model."""
+        """Segments of a text, and its number of words. A telling word counts wherever it stands."""
         words = WORD.findall(text.lower())
-        first = {w: i for i, w in reversed([*enumerate(words)]) if w in self.scores}
-        return segments(sorted((i, self.scores[w]) for w, i in first.items())), len(words)
+        return segments([(i, self.scores[w]) for i, w in enumerate(words) if w in self.scores]), len(words)
 
     def evidence(self, found: list[Segment], n_words: int) -> float:
         """How unlikely a harmless text of this length has segments as high together.
@@ -133,22 +133,26 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
 
     For the curve, each document is scored with the counts of the others, as a new one would be.
     """
-    words = labelled.mapInArrow(_distinct_words, "words array<string>, label int, n long").persist()
+    words = labelled.mapInArrow(_distinct_words, "words array<string>, times array<long>, label int, n long").persist()
     totals = {r["label"]: (r["docs"], r["n"]) for r in words.groupBy("label").agg(F.count("*").alias("docs"), F.sum("n").alias("n")).collect()}
     (n_toxic, _), (n_clean, clean_words) = totals.get(1, (0, 0)), totals.get(0, (0, 0))
     if not n_toxic or not n_clean:  # nothing to tell apart
         words.unpersist()
         return ToxicityModel({}, 1.0, 1.0, 30.0 if n_toxic else -30.0)
-    counts = words.select("label", F.explode("words").alias("word")).groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
+    counts = words.select("label", F.explode(F.arrays_zip("words", "times")).alias("held")).groupBy(F.col("held.words").alias("word")).agg(
+        F.sum("label").alias("toxic"), F.count("*").alias("n"), F.sum(F.col("held.times") * (1 - F.col("label"))).alias("clean_times")
+    )
     # A word is telling only if toxic documents have it more often than others do.
     counts = counts.where((F.col("n") > 1) & (F.col("toxic") * n_clean > (F.col("n") - F.col("toxic")) * n_toxic)).toPandas()
     toxic, clean = counts["toxic"].to_numpy(float), (counts["n"] - counts["toxic"]).to_numpy(float)
     scores = word_scores(toxic, clean, n_toxic, n_clean)
     telling = scores > COST
     names, toxic, clean, scores = counts["word"].to_numpy()[telling], toxic[telling], clean[telling], scores[telling]
-    decay = chance_decay(scores, (clean + 0.5 * n_clean / (n_clean + n_toxic)) / max(1, clean_words))
+    clean_times = counts["clean_times"].to_numpy(float)[telling]
+    decay = chance_decay(scores, (clean_times + 0.5 * n_clean / (n_clean + n_toxic)) / max(1, clean_words))
     model = ToxicityModel(dict(zip(names.tolist(), scores.tolist(), strict=True)), decay)
-    others = ToxicityModel(dict(zip(names.tolist(), word_scores(toxic - 1, clean, n_toxic - 1, n_clean).tolist(), strict=True)), decay)
+    without_one = zip(names.tolist(), word_scores(toxic - 1, clean, n_toxic - 1, n_clean).tolist(), strict=True)
+    others = ToxicityModel({word: score for word, score in without_one if score > 0}, decay)
     table = labelled.sparkSession.sparkContext.broadcast((model, others))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +161,7 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
             for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist(), strict=True):
                 own = table.value[label]
                 found = own.passages(text)
-                out.append(own.evidence([s for s in found[0] if s.score > 0], found[1]))
+                out.append(own.evidence(*found))
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.float64()), batch["label"]], ["evidence", "label"])
 
     weighed = labelled.select("text", "label").mapInArrow(weigh, "evidence double, label int").toPandas()
@@ -169,8 +173,9 @@ def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [Counter(WORD.findall(t.lower())) for t in batch["text"].to_pylist()]
-        columns = [pa.array([list(c) for c in found], pa.list_(pa.string())), batch["label"], pa.array([sum(c.values()) for c in found], pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["words", "label", "n"])
+        held = [pa.array([list(c) for c in found], pa.list_(pa.string())), pa.array([list(c.values()) for c in found], pa.list_(pa.int64()))]
+        columns = [*held, batch["label"], pa.array([sum(c.values()) for c in found], pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["words", "times", "label", "n"])
 
 
 def is_held_out(doc_id: Column) -> Column:

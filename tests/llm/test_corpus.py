@@ -14,7 +14,7 @@ from popflow.llm.passages import chains, shared_passages
 from popflow.llm.sharding import even_shards
 from popflow.llm.similarity_join import near_copies
 from popflow.llm.token_counts import count_tokens
-from popflow.llm.toxicity import fit_toxicity, score_documents, segments
+from popflow.llm.toxicity import ToxicityModel, fit_toxicity, score_documents, segments
 from popflow.llm.url_rules import judge_urls
 
 ODD = [None, "", " \t\n", "a", "Été 12 km² x​", "it's <|endoftext|> 's", "long " * 5000, "same text", "same text"]
@@ -164,6 +164,12 @@ def test_toxic_segments_and_scores(spark):
     assert {r["doc_id"]: r["score"] >= 0.5 for r in score_documents(docs, model).collect()} == {1: True, 2: False, 3: False}
 
 
+def test_repeated_toxic_words_make_passages_again():
+    model = ToxicityModel({"badword": 3.0, "worse": 3.0}, 1.0)
+    found, _ = model.passages("badword " + "w " * 30 + "badword worse " + "w " * 30 + "worse badword")
+    assert [(s.start, s.end, s.score) for s in found] == [(0, 1, 3.0), (31, 33, 6.0), (63, 65, 6.0)]
+
+
 def test_urls_without_host(spark):
     urls = [(1, None), (2, "no host"), (3, "http://A.Example.NET/en/x?q"), (4, "http://x.net"), (5, "http://x.net/a")]
     found = judge_urls(spark.createDataFrame(urls, "page_id long, url string")).collect()
