@@ -1,18 +1,21 @@
 """Benchmark questions in training documents, also with other numbers, names and units.
 
 Texts become templates: numbers, names and units turn into typed placeholders, and windows of template words
-are hash-joined with those of the benchmark. What stood in the placeholders must then agree: one value of the
-question always becomes the same value in the document, and the other way round. A fixed-size bit table of the
+are hash-joined with those of the benchmark. One name or unit of the question must then stay one in the document;
+windows that contradict what most others say of it don't count. Numbers are free, because equal ones can stand for
+different things. A fixed-size bit table of the
 benchmark's windows keeps all others from leaving the task that reads them.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,6 +118,23 @@ def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> Data
     return texts.mapInArrow(find, f"id {texts.schema['id'].dataType.simpleString()}, at long, window long, slots array<string>")
 
 
+def agreeing_places(windows: list[dict]) -> list[int]:
+    """Places of an item's windows whose names and units became what most windows of the run make of them."""
+    pairs = [[(a, b) for a, b in zip(w["item_slots"], w["slots"], strict=True) if not NUMERIC.fullmatch(a)] for w in windows]
+    votes = Counter(p for held in pairs for p in held)
+    most = {a: b for (a, b), _ in sorted(votes.items(), key=lambda v: (v[1], v[0]))}
+    return sorted({w["item_at"] for w, held in zip(windows, pairs, strict=True) if all(most[a] == b for a, b in held)})
+
+
+def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        runs = batch["windows"].to_pylist()
+        places = pa.array([agreeing_places(run) for run in runs], pa.list_(pa.int64()))
+        same = pa.array([all(w["item_slots"] == w["slots"] for w in run) for run in runs], pa.bool_())
+        out = pa.RecordBatch.from_arrays([batch["id"], batch["item"], batch["shift"], places, same], ["id", "item", "shift", "places", "same"])
+        yield out.filter(pc.greater(pc.list_value_length(places), 0))
+
+
 def find_benchmark(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -141,17 +161,13 @@ def find_benchmark(
     sizes = item_windows.rows.groupBy("item").agg(F.countDistinct("item_at").alias("windows"))
     hits = found.join(item_windows.rows, "window").withColumn("shift", F.col("at") - F.col("item_at"))
     # One occurrence of an item keeps one shift up to an inserted or dropped word; its size is bounded by the item.
-    runs = hits.groupBy("id", "item", "shift").agg(
-        F.collect_set("item_at").alias("places"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("slots"),
-    )
-    values = lambda side: F.size(F.array_distinct(F.transform("slots", lambda s: s[side])))
-    agreeing = runs.where((F.size("slots") == values("item_slots")) & (F.size("slots") == values("slots")))
-    whole = agreeing.groupBy("id", "item").agg(
+    runs = hits.groupBy("id", "item", "shift").agg(F.collect_set(F.struct("item_at", "item_slots", "slots")).alias("windows"))
+    kind = f"id {runs.schema['id'].dataType.simpleString()}, item {runs.schema['item'].dataType.simpleString()}, shift long, places array<long>, same boolean"
+    whole = runs.mapInArrow(_agreeing, kind).groupBy("id", "item").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("held"),
         F.min(F.col("shift") + F.array_min("places")).alias("first_word"),
         F.max_by(F.array_max("places") - F.array_min("places") + WINDOW, F.size("places")).alias("n_words"),
-        F.bool_and(F.forall("slots", lambda s: s["item_slots"] == s["slots"])).alias("same_values"),
+        F.bool_and("same").alias("same_values"),
     )
     coverage = F.floor(100 * F.col("held") / F.col("windows"))
     return whole.join(sizes, "item").withColumn("coverage", coverage).where(F.col("coverage") >= percent).select(

@@ -155,6 +155,15 @@ def test_passages_with_every_eighth_word_changed(spark):
     assert {r["doc_id"] for r in shared_passages(docs).collect()} == set(range(40))
 
 
+def test_benchmark_items_whose_equal_values_change(spark):
+    item = "At home I have {} dogs and {} cats that all want to eat so how many bowls do I have to fill"
+    docs = [(1, item.format(3, 5)), (2, item.format(4, 4)), (3, item.format(2, 7))]
+    for own in ((2, 2), (5, 3)):
+        items = spark.createDataFrame([(1, item.format(*own))], "item_id long, text string")
+        found = find_benchmark(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+        assert {r["doc_id"]: (r["coverage"], r["same_values"]) for r in found} == dict.fromkeys((1, 2, 3), (100, False))
+
+
 def test_toxic_segments_and_scores(spark):
     assert [(s.start, s.end, s.score) for s in segments([(0, 3.0), (2, 3.0), (20, 2.0)])] == [(0, 3, 5.0), (20, 21, 2.0)]
     rng = random.Random(4)
