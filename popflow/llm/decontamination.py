@@ -25,6 +25,8 @@ from popflow.sources.tables import read_table
 
 #: Template words in a window, and how many of them must be words of their own.
 WINDOW, LITERALS = 8, 5
+#: Words of the shortest item that is looked for; fewer stand in too many texts by chance.
+SHORTEST = 3
 #: Bits that say which window codes the benchmark has; more windows only let more others through to the join.
 FILTER_BITS = 1 << 22
 #: Units that may follow a number.
@@ -84,11 +86,13 @@ def text_groups(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, list[str]]]:
             first, starts, words = i, [], []
 
 
-def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> DataFrame:
-    """Windows of ``id`` and ``text``: id, ``at`` (first word), ``window`` (code), ``slots`` (what placeholders held).
+def template_windows(texts: DataFrame, wanted: np.ndarray | None = None, sizes: tuple[int, ...] = ()) -> DataFrame:
+    """Windows of ``id`` and ``text``: id, ``at`` (first word), ``window`` (code), ``whole``, ``slots`` (what placeholders held).
 
-    Windows with fewer than ``LITERALS`` words of their own say too little and are left out. ``wanted`` is a
-    packed bit table of window codes; others are left out too.
+    Windows with fewer than ``LITERALS`` words of their own say too little and are left out. A text that has no other
+    is one window as a whole: of its very words, and of its template if that has enough words of its own. ``whole``
+    is its number of words, and 0 for usual windows. ``wanted`` is a packed bit table of window codes; others are
+    left out too, and whole windows are then taken everywhere, in the given ``sizes``.
     """
     table = texts.sparkSession.sparkContext.broadcast(wanted)
 
@@ -97,25 +101,40 @@ def template_windows(texts: DataFrame, wanted: np.ndarray | None = None) -> Data
         for batch in batches:
             rows = []
             for first, starts, words in text_groups(batch["text"]):
-                if len(words) < WINDOW:
-                    continue
                 shape, held = template(words, codes)
-                windows = window_codes(mixed(shape), WINDOW)
-                taken = held.astype(int)
-                taken[[*(starts[1:] - 1), -1]] = WINDOW  # no window reaches over a break
-                use = np.convolve(taken, np.ones(WINDOW, int), "valid") <= WINDOW - LITERALS
-                if bits is not None:
-                    use &= bits[windows % np.uint64(FILTER_BITS)]
-                places = np.flatnonzero(use)
-                texts_of = np.searchsorted(starts, places, "right") - 1
-                for at, i in zip(places.tolist(), texts_of.tolist(), strict=True):
-                    slots = [words[at + j].strip(".,;:!?").lower() for j in np.flatnonzero(held[at : at + WINDOW])]
-                    rows.append((first + i, at - int(starts[i]), windows[at].astype(np.int64), slots))
-            i, at, window, slots = zip(*rows, strict=True) if rows else [[]] * 4
-            columns = [batch["id"].take(pa.array(i, pa.int64())), pa.array(at, pa.int64()), pa.array(window, pa.int64()), pa.array(slots, pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "at", "window", "slots"])
-
-    return texts.mapInArrow(find, f"id {texts.schema['id'].dataType.simpleString()}, at long, window long, slots array<string>")
+                ends = np.append(starts[1:], len(words)) - 1
+                filled = np.concatenate([[0], np.cumsum(held)])
+
+                def take(coded: np.ndarray, size: int, places: np.ndarray | None = None, whole: int = 0, plain: bool = False) -> set[int]:
+                    windows = window_codes(mixed(coded), size)
+                    places = np.arange(len(windows)) if places is None else places
+                    if bits is not None:
+                        places = places[bits[windows[places] % np.uint64(FILTER_BITS)]]
+                    if not plain:
+                        own = size - filled[places + size] + filled[places]
+                        places = places[own * WINDOW >= LITERALS * max(size, WINDOW)]
+                    texts_of = np.searchsorted(starts, places, "right") - 1
+                    inside = places + size <= ends[texts_of]  # no window reaches over a break
+                    for at, i in zip(places[inside].tolist(), texts_of[inside].tolist(), strict=True):
+                        slots = [] if plain else [words[at + j].strip(".,;:!?").lower() for j in np.flatnonzero(held[at : at + size])]
+                        rows.append((first + i, at - int(starts[i]), windows[at].astype(np.int64), whole, slots))
+                    return set(texts_of[inside].tolist())
+
+                covered = take(shape, WINDOW)
+                if bits is None:
+                    lengths = {i: int(ends[i] - starts[i]) for i in range(len(starts)) if i not in covered}
+                    wholes = [(n, starts[[i]]) for i, n in lengths.items() if n >= SHORTEST]
+                else:
+                    wholes = [(n, None) for n in sizes]
+                literal = codes.of(words) & ~np.uint64(15) if wholes else shape
+                for n, places in wholes:
+                    take(literal, n, places, n, plain=True)
+                    take(shape, n, places, n)
+            i, at, window, whole, slots = zip(*rows, strict=True) if rows else [[]] * 5
+            columns = [batch["id"].take(pa.array(i, pa.int64())), *(pa.array(c, pa.int64()) for c in (at, window, whole)), pa.array(slots, pa.list_(pa.string()))]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "at", "window", "whole", "slots"])
+
+    return texts.mapInArrow(find, f"id {texts.schema['id'].dataType.simpleString()}, at long, window long, whole long, slots array<string>")
 
 
 def agreeing_places(windows: list[dict]) -> list[int]:
@@ -131,7 +150,7 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = batch["windows"].to_pylist()
         places = pa.array([agreeing_places(run) for run in runs], pa.list_(pa.int64()))
         same = pa.array([all(w["item_slots"] == w["slots"] for w in run) for run in runs], pa.bool_())
-        out = pa.RecordBatch.from_arrays([batch["id"], batch["item"], batch["shift"], places, same], ["id", "item", "shift", "places", "same"])
+        out = pa.RecordBatch.from_arrays([batch["id"], batch["item"], batch["shift"], batch["whole"], places, same], ["id", "item", "shift", "whole", "places", "same"])
         yield out.filter(pc.greater(pc.list_value_length(places), 0))
 
 
@@ -147,9 +166,9 @@ def find_benchmark(
     """Documents that hold a benchmark item: id, item, ``coverage`` (percent), ``first_word``, ``n_words``, ``same_values``.
 
     At least ``percent`` of the item's windows occur in the document with placeholders that agree.
-    ``same_values`` tells a plain copy from a question with new values. Repeated rows count once. Null and
-    short texts (under ``WINDOW`` words) hold nothing, and items as short can't be found; an item without
-    words of its own can't either.
+    ``same_values`` tells a plain copy from a question with new values. Repeated rows count once. Short items and
+    those made mostly of numbers and names are found as a whole, with the same values if they have fewer words of
+    their own than windows need. Null texts hold nothing, and items under ``SHORTEST`` words aren't looked for.
     """
     items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text"))
     item_windows = save(template_windows(items).withColumnsRenamed({"id": "item", "at": "item_at", "slots": "item_slots"}).distinct(), "items")
@@ -157,16 +176,17 @@ def find_benchmark(
     taken = item_windows.rows.select(place.alias("place")).distinct().toPandas()["place"].to_numpy()  # FILTER_BITS rows at most
     bits = np.zeros(FILTER_BITS, bool)
     bits[taken] = True
-    found = template_windows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), np.packbits(bits))
+    sizes_of_whole = tuple(r["whole"] for r in item_windows.rows.where("whole > 0").select("whole").distinct().collect())
+    found = template_windows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), np.packbits(bits), sizes_of_whole)
     sizes = item_windows.rows.groupBy("item").agg(F.countDistinct("item_at").alias("windows"))
-    hits = found.join(item_windows.rows, "window").withColumn("shift", F.col("at") - F.col("item_at"))
+    hits = found.join(item_windows.rows, ["window", "whole"]).withColumn("shift", F.col("at") - F.col("item_at"))
     # One occurrence of an item keeps one shift up to an inserted or dropped word; its size is bounded by the item.
-    runs = hits.groupBy("id", "item", "shift").agg(F.collect_set(F.struct("item_at", "item_slots", "slots")).alias("windows"))
-    kind = f"id {runs.schema['id'].dataType.simpleString()}, item {runs.schema['item'].dataType.simpleString()}, shift long, places array<long>, same boolean"
+    runs = hits.groupBy("id", "item", "shift", "whole").agg(F.collect_set(F.struct("item_at", "item_slots", "slots")).alias("windows"))
+    kind = f"id {runs.schema['id'].dataType.simpleString()}, item {runs.schema['item'].dataType.simpleString()}, shift long, whole long, places array<long>, same boolean"
     whole = runs.mapInArrow(_agreeing, kind).groupBy("id", "item").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("held"),
         F.min(F.col("shift") + F.array_min("places")).alias("first_word"),
-        F.max_by(F.array_max("places") - F.array_min("places") + WINDOW, F.size("places")).alias("n_words"),
+        F.max_by(F.array_max("places") - F.array_min("places") + F.when(F.col("whole") > 0, F.col("whole")).otherwise(WINDOW), F.size("places")).alias("n_words"),
         F.bool_and("same").alias("same_values"),
     )
     coverage = F.floor(100 * F.col("held") / F.col("windows"))

@@ -164,6 +164,14 @@ def test_benchmark_items_whose_equal_values_change(spark):
         assert {r["doc_id"]: (r["coverage"], r["same_values"]) for r in found} == dict.fromkeys((1, 2, 3), (100, False))
 
 
+def test_short_benchmark_items_and_those_of_numbers(spark):
+    items = [(1, "What is the capital of France?"), (2, "12 + 30 - 7 + 5 = 40 or 41 or 42")]
+    docs = [(1, f"Asked: so What is the capital of France? {items[1][1]} Yes"), (2, "12 + 30 - 7 + 5 = 40 or 41 or 43"), (3, "Capital of France")]
+    items, docs = spark.createDataFrame(items, "item_id long, text string"), spark.createDataFrame(docs, "doc_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): (r["first_word"], r["n_words"]) for r in find_benchmark(docs, items).collect()}
+    assert found == {(1, 1): (2, 6), (1, 2): (8, 13)}
+
+
 def test_toxic_segments_and_scores(spark):
     assert [(s.start, s.end, s.score) for s in segments([(0, 3.0), (2, 3.0), (20, 2.0)])] == [(0, 3, 5.0), (20, 21, 2.0)]
     rng = random.Random(4)
