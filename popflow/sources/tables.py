@@ -176,8 +176,7 @@ def work_root(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
         import tempfile
 
-        root = tempfile.mkdtemp(prefix="popflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = spark.sparkContext.getCheckpointDir() or tempfile.mkdtemp(prefix="popflow-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
