@@ -21,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from popflow.llm.components import components
@@ -113,15 +113,19 @@ def parity_sketch(elements: np.ndarray) -> np.ndarray:
 
 
 def describe_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """``id``, ``n`` (set size), ``same`` (a 128-bit hash of the set), ``keys`` and ``sketch`` of each ``text``."""
+    """``id``, ``n`` (set size), ``same`` (a 128-bit hash of the set), ``keys`` and ``sketch`` of each ``text``.
+
+    Of equal sets in a batch only the first has keys; they would be the same for the others.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for batch in batches:
             sets = [shingle_set(t.as_py() or "", words, codes) for t in batch["text"]]
-            same = pa.array([xxhash.xxh3_128_digest(s) if len(s) else None for s in sets], pa.binary())
-            keys, sketch = list_column(list_keys(s, percent) if len(s) else s for s in sets), list_column(map(parity_sketch, sets))
-            columns = [batch["id"], pa.array(map(len, sets), pa.int64()), same, keys, sketch]
+            hashes = [xxhash.xxh3_128_digest(s) if len(s) else None for s in sets]
+            first = {h: i for i, h in reversed([*enumerate(hashes)])}
+            keys = list_column(list_keys(s, percent) if len(s) and first[h] == i else s[:0] for i, (s, h) in enumerate(zip(sets, hashes, strict=True)))
+            columns = [batch["id"], pa.array(map(len, sets), pa.int64()), pa.array(hashes, pa.binary()), keys, list_column(map(parity_sketch, sets))]
             yield pa.RecordBatch.from_arrays(columns, ["id", "n", "same", "keys", "sketch"])
 
     return texts.mapInArrow(describe, "id long, n long, same binary, keys array<long>, sketch array<long>")
@@ -216,17 +220,16 @@ def near_copies(
         raise ValueError("percent is 80 to 100")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = save(describe_sets(texts, words, percent), "sets")
-    rows = save(described.rows.select("id", "n", "same"), "rows")
-    classes = rows.rows.where("n > 0").groupBy("same").agg(F.min("id").alias("first"))
-    firsts = save(described.rows.join(classes.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"]), "classes")
-    described.drop()
-    entries = firsts.rows.select("id", F.explode("keys").alias("key"))
-    shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = save(entries.join(shared, "key"), "members")
+    rows = save(described.rows.select("id", "n", "same", (F.size("keys") > 0).alias("keyed")), "rows")
+    classes = rows.rows.where("keyed").groupBy("same").agg(F.min("id").alias("first"))
+    # Keys are many and most stand alone, so they are shuffled once and counted where they meet.
+    entries = described.rows.select("id", F.explode("keys").alias("key"))
+    met = entries.withColumn("held", F.count("*").over(Window.partitionBy("key"))).where("held > 1").select("key", "id")
+    members = save(met.join(classes.select(F.col("first").alias("id")), "id", "left_semi").distinct(), "members")
     listed = save(members.rows.select("id").distinct(), "listed")
+    nodes = save(described.rows.where(F.size("keys") > 0).select("id", "n", "sketch").join(listed.rows, "id", "left_semi").dropDuplicates(["id"]), "nodes")
+    described.drop()
     sets = save(whole_sets(texts.join(listed.rows, "id", "left_semi").dropDuplicates(["id"]), words), "elements")
-    nodes = save(firsts.rows.select("id", "n", "sketch").join(listed.rows, "id", "left_semi"), "nodes")
-    firsts.drop()
     groups = link_groups(members.rows, nodes.rows, sets.rows, percent)
     labels = classes.join(groups.withColumnRenamed("id", "first"), "first", "left")
     labels = save(labels.select("same", F.coalesce("component", "first").alias("component")), "labels")
