@@ -130,7 +130,7 @@ def test_passages_benchmark_and_licences(spark):
 
 
 def test_second_long_passage_is_one_chain():
-    first, second = [(x, x) for x in range(0, 300, 9)], [(x, x) for x in range(360, 660, 9)]
+    first, second = [(x, x, 6) for x in range(0, 300, 9)], [(x, x, 6) for x in range(360, 660, 9)]
     assert sorted(chains(first + second)) == [first, second]
 
 
@@ -155,6 +155,30 @@ def test_passages_with_every_eighth_word_changed(spark):
     assert {r["doc_id"] for r in shared_passages(docs).collect()} == set(range(40))
 
 
+@pytest.mark.parametrize(("agreement", "recall"), [(95, 1), (90, 1), (85, 1), (82, 0.96)])
+def test_changed_passages_are_found_at_every_agreement(spark, agreement, recall):
+    rng, texts = random.Random(agreement), []
+    for _ in range(150):
+        base = prose(rng, 80, 10**6)
+        changed = {*rng.sample(range(80), 80 * (100 - agreement) // 100)}
+        for copy in (base, [f"new{i}" if i in changed else w for i, w in enumerate(base)]):
+            texts.append(" ".join(prose(rng, 60, 10**6) + copy + prose(rng, 60, 10**6)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert len({r["doc_id"] for r in shared_passages(docs).collect()}) >= recall * 300
+
+
+def test_a_passage_of_very_many_documents(spark):
+    rng = random.Random(8)
+    common = prose(rng, 55, 10**6)
+    texts = [" ".join(prose(rng, 30, 10**6) + common + prose(rng, 30, 10**6)) for _ in range(700)]
+    rows = [(i, t, "x") for i, t in enumerate(texts)] + [(3, texts[3], "x"), (None, texts[3], "x"), (1000, None, "x"), (1001, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, id string").repartition(8)
+    found = shared_passages(docs).collect()
+    assert {r["doc_id"] for r in found} == set(range(700))
+    assert {r["n_words"] for r in found} == {55}
+    assert len(found) < 6 * 700
+
+
 def test_benchmark_items_whose_equal_values_change(spark):
     item = "At home I have {} dogs and {} cats that all want to eat so how many bowls do I have to fill"
     docs = [(1, item.format(3, 5)), (2, item.format(4, 4)), (3, item.format(2, 7))]
