@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from popflow.llm.components import components
 from popflow.llm.words import WordCodes, list_column, mixed, window_codes
-from popflow.llm.work import WorkTable, save
+from popflow.llm.work import WorkTable, free_shuffles, save
 from popflow.sources.tables import read_table
 
 #: Lists that cost as much as one list of blocks with its false candidates.
@@ -229,6 +229,8 @@ def near_copies(
     listed = save(members.rows.select("id").distinct(), "listed")
     nodes = save(described.rows.where(F.size("keys") > 0).select("id", "n", "sketch").join(listed.rows, "id", "left_semi").dropDuplicates(["id"]), "nodes")
     described.drop()
+    del met, entries
+    free_shuffles(docs.sparkSession)
     sets = save(whole_sets(texts.join(listed.rows, "id", "left_semi").dropDuplicates(["id"]), words), "elements")
     groups = link_groups(members.rows, nodes.rows, sets.rows, percent)
     labels = classes.join(groups.withColumnRenamed("id", "first"), "first", "left")

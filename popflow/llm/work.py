@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from popflow.sources.tables import fresh_folder
 
@@ -29,3 +29,11 @@ def save(rows: DataFrame, label: str) -> WorkTable:
     path = fresh_folder(spark, label)
     rows.write.parquet(path)
     return WorkTable(spark.read.schema(rows.schema).parquet(path), path)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark remove the shuffle files that no table refers to any more.
+
+    It learns of them when the driver's JVM collects its garbage, which a driver with little to do may put off for long.
+    """
+    spark.sparkContext._jvm.System.gc()
