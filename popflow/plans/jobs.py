@@ -410,6 +410,12 @@ def flow_distance_decay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flows.flow_distance_decay(flows.checked_od_moves(od(spark, tables_dir)), read_table(spark, tables_dir, "area_pairs"))
 
 
+def gravity_flow_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from popflow.operators.gravity import gravity_flows
+
+    return gravity_flows(flow_distance_decay(spark, tables_dir))
+
+
 def validate_od_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flows.validate_od_moves(od(spark, tables_dir))
 
