@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from popflow.functions.columns import NOT_REPORTING, age_on
+from popflow.functions.columns import NOT_REPORTING, age_on, decade_band
 from popflow.sources.registry import SNAPSHOT_COLUMNS
 
 
@@ -15,7 +15,7 @@ def _silent_months(status: DataFrame) -> DataFrame:
     return silent.groupBy("practice_code").agg(F.collect_set("period").alias("silent"))
 
 
-def _month_number(day: str) -> Column:
+def _month_number(day: str | Column) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
@@ -41,19 +41,27 @@ def repaired_panel(curated: DataFrame, status: DataFrame) -> DataFrame:
     return panel.withColumns({"age": age.cast("int"), "attribute_period": F.col("month")}).select(*SNAPSHOT_COLUMNS, "is_carried")
 
 
-def arrival_retention(panel: DataFrame, status: DataFrame) -> DataFrame:
-    """Of each month's arrivals in an area, how many are registered there in every later month.
+def arrivals(panel: DataFrame, status: DataFrame) -> DataFrame:
+    """People who arrived in an area: ``arrival_month``, ``age`` then, and the months that they have ``rows`` for there.
 
     Someone arrives in the first month that they have a row in the area. The panel's first month has no
     arrivals; newborns, and people whose practice did not report the month before, did not arrive then.
     """
-    first, last = panel.agg(F.min("attribute_period"), F.max("attribute_period")).first()
-    entry = F.min(F.struct("attribute_period", "birth_date", "practice_code"))
-    people = panel.groupBy("area", "person_id").agg(entry.alias("entry"), F.collect_list("attribute_period").alias("months"))
-    people = people.select("area", "months", F.col("entry.*")).withColumnRenamed("attribute_period", "arrival_month")
+    first = panel.agg(F.min("attribute_period")).first()[0]
+    entry = F.min(F.struct("attribute_period", "birth_date", "practice_code", "age"))
+    rows = F.sort_array(F.collect_list(F.struct("attribute_period", F.col("practice_code").alias("practice"))))
+    people = panel.groupBy("area", "person_id").agg(entry.alias("entry"), rows.alias("rows"))
+    people = people.select("area", "person_id", "rows", F.col("entry.*")).withColumnRenamed("attribute_period", "arrival_month")
     before = F.add_months("arrival_month", -1)
     people = people.where((F.col("arrival_month") > F.lit(first)) & ~F.coalesce(F.col("birth_date") > before, F.lit(False)))
     people = people.join(_silent_months(status), "practice_code", "left").where(~F.coalesce(F.array_contains("silent", before), F.lit(False)))
+    return people.select("area", "person_id", "arrival_month", "age", "rows")
+
+
+def arrival_retention(panel: DataFrame, status: DataFrame) -> DataFrame:
+    """Of each month's arrivals in an area, how many are registered there in every later month."""
+    last = panel.agg(F.max("attribute_period")).first()[0]
+    people = arrivals(panel, status).withColumn("months", F.col("rows.attribute_period"))
     stays = people.select("area", "arrival_month", F.explode("months").alias("month"))
     stays = stays.withColumn("months_since", _month_number("month") - _month_number("arrival_month"))
     counts = stays.groupBy("area", "arrival_month", "months_since").agg(F.count("*").alias("n"))
@@ -65,3 +73,47 @@ def arrival_retention(panel: DataFrame, status: DataFrame) -> DataFrame:
         "area", "arrival_month", "months_since", n_arrived.alias("n_arrived"), n_present.cast("long").alias("n_present"),
         (n_present / n_arrived).alias("share_present"),
     )
+
+
+def stay_lengths(panel: DataFrame, deaths: DataFrame, status: DataFrame) -> DataFrame:
+    """How long arrivals stay in an area, with leaving and dying as rival exits, by area and age band at arrival.
+
+    A stay ends in the first month without a row. It is cut off, with no exit, where the panel ends or where the
+    last practice did not report that month; such stays count among those at risk for as long as they were seen.
+    The three shares of a row sum to 1.
+    """
+    last = panel.agg(F.max("attribute_period")).first()[0]
+    # Months are in order, so those up to the first gap are the ones as far from the first as their place says.
+    unbroken = F.filter("rows", lambda r, i: _month_number(r["attribute_period"]) - _month_number("arrival_month") == i)
+    stays = arrivals(panel, status).withColumn("seen", F.size(unbroken)).withColumn("end", F.add_months("arrival_month", F.col("seen")))
+    stays = stays.withColumn("practice_code", F.col("rows")[F.col("seen") - 1]["practice"])
+    stays = stays.join(deaths.select("person_id", "death_date"), "person_id", "left").join(_silent_months(status), "practice_code", "left")
+    silent = F.coalesce(F.array_contains("silent", F.col("end")), F.lit(False))
+    outcome = (
+        F.when(F.col("end") > F.lit(last), "seen")
+        .when(F.col("death_date") <= F.col("end"), "died")
+        .when(silent, "seen")
+        .otherwise("left")
+    )
+    stays = stays.select("area", decade_band("age").alias("age_band"), outcome.alias("outcome"), "seen")
+    # A stay cut off after its last row reaches the months before that one only.
+    length = F.col("seen") - (F.col("outcome") == "seen").cast("int")
+    ended = lambda how: F.count(F.when(F.col("outcome") == how, 1))
+    counts = stays.groupBy("area", "age_band", length.alias("months_since")).agg(
+        F.count("*").alias("n"), ended("left").alias("n_left"), ended("died").alias("n_died")
+    )
+    by_length = F.map_from_entries(F.collect_list(F.struct("months_since", F.struct("n", "n_left", "n_died"))))
+    groups = counts.groupBy("area", "age_band").agg(by_length.alias("by_length"), F.max("months_since").alias("longest")).where("longest > 0")
+    months = groups.select("area", "age_band", F.explode(F.sequence(F.lit(1), "longest")).alias("months_since"), "by_length")
+    found = F.try_element_at("by_length", F.col("months_since"))
+    months = months.select("area", "age_band", "months_since", *(F.coalesce(found[c], F.lit(0)).alias(c) for c in ("n", "n_left", "n_died")))
+    group = Window.partitionBy("area", "age_band").orderBy("months_since")
+    later, earlier = (group.rowsBetween(*r) for r in ((0, Window.unboundedFollowing), (Window.unboundedPreceding, 0)))
+    months = months.withColumn("n_at_risk", F.sum("n").over(later))
+    months = months.withColumn("share_staying", F.product(1 - (F.col("n_left") + F.col("n_died")) / F.col("n_at_risk")).over(earlier))
+    months = months.withColumn("stayed", F.lag("share_staying", 1, 1.0).over(group))
+    share = lambda n: F.sum(F.col("stayed") * F.col(n) / F.col("n_at_risk")).over(earlier)
+    return months.select(
+        "area", "age_band", "months_since", "n_at_risk", "n_left", "n_died",
+        "share_staying", share("n_left").alias("share_left"), share("n_died").alias("share_died"),
+    )

@@ -55,6 +55,13 @@ def od(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "od_moves")
 
 
+def written(spark: SparkSession, rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` written to a table of its own in the shared work folder, and read back."""
+    target = fresh_folder(spark, label)
+    write_table(rows, target)
+    return spark.read.schema(rows.schema).parquet(target)
+
+
 # Workbooks and official estimates -----------------------------------------------------------------
 
 
@@ -71,19 +78,27 @@ def sheet_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_estimate_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return workbooks.parse_estimate_sheets(cells(spark, tables_dir))
+    """Write the stacked raw table; sheets that lack an expected column are refused."""
+    workbooks.require_headers(cells(spark, tables_dir))
+    return written(spark, workbooks.parse_estimate_sheets(cells(spark, tables_dir)), "estimate-sheets")
 
 
 def estimate_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workbooks.header_check(cells(spark, tables_dir))
 
 
+def sheet_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All cells of all sheets by column name, whose wide tables are written to the work folder as well."""
+    workbooks.write_layouts(cells(spark, tables_dir), fresh_folder(spark, "sheet-layouts"))
+    return workbooks.sheet_records(cells(spark, tables_dir))
+
+
 def dataset_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.dataset_links(read_table(spark, tables_dir, "release_pages"))
 
 
 def official_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return official.official_events(parse_estimate_sheets(spark, tables_dir), lookup(spark, tables_dir))
+    return written(spark, official.official_events(parse_estimate_sheets(spark, tables_dir), lookup(spark, tables_dir)), "official-events")
 
 
 def official_events_all_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +157,7 @@ def status_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_snapshot_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quarantine_snapshot_rows(raw_snapshots(spark, tables_dir))
+    return written(spark, quality.quarantine_snapshot_rows(raw_snapshots(spark, tables_dir)), "quarantined-rows")
 
 
 def registry_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -184,6 +199,25 @@ def arrival_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repair.arrival_retention(repaired_registry_panel(spark, tables_dir), curated_status(spark, tables_dir))
 
 
+def stay_length_by_exit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return repair.stay_lengths(repaired_registry_panel(spark, tables_dir), curated_deaths(spark, tables_dir), curated_status(spark, tables_dir))
+
+
+def series_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from popflow.operators import breaks
+
+    return breaks.series_breaks(practice_list_sizes(spark, tables_dir), curated_status(spark, tables_dir))
+
+
+def registry_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the table of all versions, partitioned by month; ``versions.registry_at`` reads any past state from it."""
+    from popflow.sources import versions
+
+    target = fresh_folder(spark, "snapshot-versions")
+    versions.add_versions(spark, raw_snapshots(spark, tables_dir), target)
+    return versions.read_versions(spark, target)
+
+
 def registration_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.registration_spells(curated_snapshots(spark, tables_dir))
 
@@ -228,7 +262,8 @@ def events_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def registry_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return registry.registry_events(raw_snapshots(spark, tables_dir), curated_deaths(spark, tables_dir), T1, MONTHS)
+    events = registry.registry_events(raw_snapshots(spark, tables_dir), curated_deaths(spark, tables_dir), T1, MONTHS)
+    return written(spark, events, "registry-events")
 
 
 def registry_balance_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,7 +307,7 @@ def migrant_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def adjusted_migrations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return registry.adjusted_migrations(migrant_records(spark, tables_dir), T1)
+    return written(spark, registry.adjusted_migrations(migrant_records(spark, tables_dir), T1), "adjusted-migrations")
 
 
 def false_migrants_by_practice(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,9 +334,7 @@ def combined(spark: SparkSession, tables_dir: str) -> DataFrame:
     The comparison jobs read it several times (totals, bandwidths, grids); reading the small
     written table cuts the lineage back to the person-level inputs, so those are scanned once.
     """
-    target = fresh_folder(spark, "combined")
-    write_table(combine_sources(spark, tables_dir), target)
-    return spark.read.parquet(target)
+    return written(spark, combine_sources(spark, tables_dir), "combined")
 
 
 def refresh_comparison_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -332,7 +365,7 @@ def band_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def band_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return compare.band_profile(combined(spark, tables_dir))
+    return written(spark, compare.band_profile(combined(spark, tables_dir)), "band-profile")
 
 
 def ordered_band_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -375,6 +408,18 @@ def raked_state_age_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix.raked_state_age_counts(band_profile(spark, tables_dir), state_share_by_band(spark, tables_dir))
 
 
+def model_input_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mix.model_input_shift(
+        combined(spark, tables_dir), registry_population(spark, tables_dir), registry_event_counts(spark, tables_dir), lookup(spark, tables_dir)
+    )
+
+
+def whole_person_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from popflow.operators import rounding
+
+    return rounding.whole_people(blended_migration_profile(spark, tables_dir))
+
+
 # Internal moves -----------------------------------------------------------------------------------
 
 

@@ -9,13 +9,14 @@ like any other table, and all workbooks and sheets are parsed by the same plan.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from popflow.functions.columns import clean_name
-from popflow.sources.tables import SchemaMismatch
+from popflow.sources.tables import SchemaMismatch, materialise, write_table
 
 NUMBERED_SHEETS = ("1", "2", "3", "4", "5")
 HEADER_MARKER = "LAD code"
@@ -130,3 +131,35 @@ def parse_estimate_sheets(
         *[F.col(c).try_cast("int").alias(c) for c in YEAR_COLUMNS],
         *[F.col(c).try_cast("double").alias(c) for c in MEASURE_COLUMNS],
     )
+
+
+def sheet_records(cells: DataFrame, header_rows: DataFrame | None = None) -> DataFrame:
+    """Every cell below the header row of every sheet that has one, with its column's name and the text as stored.
+
+    Sheets of any name and layout are kept whole; a column without header is named ``x`` and its number.
+    """
+    header_rows = find_header_rows(cells) if header_rows is None else header_rows
+    names = sheet_headers(cells, header_rows).select("file", "sheet", "col_no", "name")
+    body = cells.join(header_rows, ["file", "sheet"]).where(F.col("row_no") > F.col("header_row"))
+    name = F.coalesce("name", F.concat(F.lit("x"), F.col("col_no").cast("string")))
+    return body.join(names, ["file", "sheet", "col_no"], "left").select("file", "sheet", "row_no", "col_no", name.alias("name"), "value")
+
+
+def write_layouts(cells: DataFrame, output: str) -> list[str]:
+    """Write one wide table below ``output`` for each set of column names, all text; returns the tables' paths.
+
+    Sheets with the same columns share a table, whose name is a hash of the columns. Rows are gathered by sheet and row.
+    """
+    records = materialise(sheet_records(cells))
+    layouts = records.groupBy("file", "sheet").agg(F.array_sort(F.collect_set("name")).alias("names"))
+    layouts, paths = materialise(layouts.withColumn("layout", F.sha2(F.to_json("names"), 256))), []
+    for layout in layouts.select("layout", "names").distinct().collect():  # one for each layout, of which releases have few
+        rows = records.join(layouts.where(F.col("layout") == layout["layout"]).select("file", "sheet"), ["file", "sheet"])
+        columns = [F.max(F.when(F.col("name") == n, F.col("value"))).alias(n) for n in layout["names"]]
+        clash = {"file", "sheet", "row_no"} & {*layout["names"]}
+        if clash:
+            raise SchemaMismatch(f"sheets have columns named like their place: {', '.join(sorted(clash))}")
+        path = os.path.join(output, layout["layout"][:16])
+        write_table(rows.groupBy("file", "sheet", "row_no").agg(*columns), path)
+        paths.append(path)
+    return paths

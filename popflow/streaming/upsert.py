@@ -19,6 +19,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from popflow.sources.registry import (
     CURATED_SCHEMA,
@@ -69,11 +70,11 @@ def pending_folder(target: str) -> str:
     return target.rstrip("/") + "-pending"
 
 
-def replace_pending(spark: SparkSession, target: str) -> None:
+def replace_pending(spark: SparkSession, target: str, schema: StructType = CURATED_SCHEMA) -> None:
     """Replace months of ``target`` by those of a completely written pending folder, if there is one."""
     pending = pending_folder(target)
     if path_exists(spark, os.path.join(pending, "_SUCCESS")):
-        write_table(spark.read.schema(CURATED_SCHEMA).parquet(pending), target, (PERIOD,), replace="partitions")
+        write_table(spark.read.schema(schema).parquet(pending), target, (PERIOD,), replace="partitions")
 
 
 def touched_periods(batch: DataFrame) -> list[dt.date]:

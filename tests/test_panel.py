@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from popflow.operators.panel import arrival_retention, repaired_panel
+from popflow.operators.panel import arrival_retention, repaired_panel, stay_lengths
 from popflow.operators.registry import revision_history
 from popflow.plans import refresh
 from popflow.sources.tables import DEATHS_SCHEMA, SNAPSHOT_SCHEMA, SchemaMismatch
@@ -56,6 +56,20 @@ def test_arrivals_and_how_long_they_stay(spark, status):
     assert found == [("A", day(2), n, 2, k, k / 2) for n, k in enumerate((2, 0, 1, 0))]
 
 
+def test_stays_end_by_leaving_or_dying_or_are_cut_off(spark, status):
+    rows = [(day(1), 9, "A", "P", None, None), (day(7), 9, "A", "P", None, None)]  # the panel runs from January to July
+    rows += [(day(m), 1, "A", "Q", None, None) for m in (5, 6)]  # leaves in July
+    rows += [(day(5), 2, "A", "Q", None, None)]  # dies in June
+    rows += [(day(m), 3, "A", "Q", None, None) for m in (5, 6, 7)]  # still there
+    rows += [(day(m), 4, "A", "Q", None, None) for m in (5, 7)]  # leaves in June and returns
+    silent = status.union(spark.createDataFrame([("R", day(6), "Missing")], status.schema))
+    rows += [(day(5), 5, "A", "R", None, None), (day(5), 6, "A", "R", None, None)]  # nobody knows about 5 in June; 6 is dead
+    deaths = spark.createDataFrame([(2, day(6)), (6, day(5, at=20)), (1, day(8))], "person_id long, death_date date")
+    found = [tuple(r) for r in stay_lengths(snapshots(spark, rows), deaths, silent).sort("months_since").collect()]
+    assert [r[:6] for r in found] == [("A", "30-39", 1, 5, 1, 2), ("A", "30-39", 2, 2, 1, 0)]
+    assert [r[6:] for r in found] == [pytest.approx((0.4, 0.2, 0.4)), pytest.approx((0.2, 0.4, 0.4))]
+
+
 def test_counts_as_they_were_known(spark):
     rows = [(day(6, 2022), 1, "A", "P", None, None), (day(6), 2, "A", "P", None, dt.datetime(2023, 8, 1))]
     deaths = [{"person_id": 1, "death_date": day(1), "registered_at": dt.datetime(2023, 7, 31, 23)}]
