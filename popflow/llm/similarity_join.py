@@ -131,16 +131,33 @@ def describe_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return texts.mapInArrow(describe, "id long, n long, same binary, keys array<long>, sketch array<long>")
 
 
+def wide_sketch(elements: np.ndarray) -> bytes:
+    """A parity sketch that grows with the set, so that it tells large sets apart as well; a sixteenth of the set's size."""
+    bits = 1 << max(9, (4 * len(elements) - 1).bit_length())
+    odd = np.bincount((mixed(elements) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def differing_bits(one: bytes, other: bytes) -> int:
+    """Bits that differ between two wide sketches; the longer one is folded to the size of the other."""
+    a, b = np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)
+    while len(a) != len(b):
+        a, b = (a, b) if len(a) > len(b) else (b, a)
+        a = a[: len(a) // 2] ^ a[len(a) // 2 :]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def whole_sets(texts: DataFrame, words: int) -> DataFrame:
-    """``id`` and ``elements`` of each ``text``."""
+    """``id``, ``elements`` and ``wide`` sketch of each ``text``."""
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for batch in batches:
-            sets = list_column(shingle_set(t.as_py() or "", words, codes) for t in batch["text"])
-            yield pa.RecordBatch.from_arrays([batch["id"], sets], ["id", "elements"])
+            sets = [shingle_set(t.as_py() or "", words, codes) for t in batch["text"]]
+            columns = [batch["id"], list_column(sets), pa.array(map(len, sets), pa.int64()), pa.array(map(wide_sketch, sets), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "elements", "n", "wide"])
 
-    return texts.mapInArrow(elements, "id long, elements array<long>")
+    return texts.mapInArrow(elements, "id long, elements array<long>, n long, wide binary")
 
 
 def may_be_similar(percent: int) -> Column:
@@ -155,11 +172,26 @@ def may_be_similar(percent: int) -> Column:
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a``-``b`` whose sets reach the similarity."""
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("elements").alias(f"{name}_set"))
-    both = pairs.join(side("b"), "b").join(side("a"), "a")
-    shared = F.size(F.array_intersect("a_set", "b_set"))
-    return both.where(100 * shared >= percent * (F.size("a_set") + F.size("b_set") - shared)).select("a", "b")
+    """Those of the pairs ``a``-``b`` whose sets reach the similarity.
+
+    Whole sets are moved only for pairs that their wide sketches leave open.
+    """
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, total = batch["a_wide"].to_pylist(), batch["b_wide"].to_pylist(), batch["total"].to_pylist()
+            held = [differing_bits(x, y) * (100 + percent) <= n * (100 - percent) for x, y, n in zip(a, b, total, strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(held, pa.bool_()))
+
+    def sides(rows: DataFrame, column: str, *more: str) -> DataFrame:
+        for name in ("b", "a"):
+            rows = rows.join(sets.select(F.col("id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in (column, *more))), name)
+        return rows
+
+    sketched = sides(pairs, "wide", "n").select("a", "b", "a_wide", "b_wide", (F.col("a_n") + F.col("b_n")).alias("total"))
+    both = sides(sketched.mapInArrow(close, "a long, b long"), "elements")
+    shared = F.size(F.array_intersect("a_elements", "b_elements"))
+    return both.where(100 * shared >= percent * (F.size("a_elements") + F.size("b_elements") - shared)).select("a", "b")
 
 
 def link_groups(members: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -199,6 +231,7 @@ def link_groups(members: DataFrame, nodes: DataFrame, sets: DataFrame, percent:
                 groups.drop()
             groups = components(links)
         lists.drop()
+        free_shuffles(nodes.sparkSession)
         if full:
             break
     for table in tables:

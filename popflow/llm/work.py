@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,4 +37,5 @@ def free_shuffles(spark: SparkSession) -> None:
 
     It learns of them when the driver's JVM collects its garbage, which a driver with little to do may put off for long.
     """
+    gc.collect()  # Python's own references first
     spark.sparkContext._jvm.System.gc()
