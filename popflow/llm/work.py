@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,5 +38,7 @@ def free_shuffles(spark: SparkSession) -> None:
 
     It learns of them when the driver's JVM collects its garbage, which a driver with little to do may put off for long.
     """
-    gc.collect()  # Python's own references first
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):  # what the first pass finds still refers to more
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.2)
