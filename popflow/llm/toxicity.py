@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -198,11 +199,14 @@ def learnable(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataF
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the smallest code of three words in a row, which near copies mostly share."""
+    """Add the smallest code of three words in a row, which near copies mostly share; shorter texts get their own hash."""
     codes = WordCodes()
     for batch in batches:
-        windows = [window_codes(codes.of(WORD.findall(t.lower())), 3) for t in batch["text"].to_pylist()]
-        signs = [int(w.min().astype(np.int64)) if len(w) else i for i, w in enumerate(windows)]
+        signs = []
+        for text in batch["text"].to_pylist():
+            windows = window_codes(codes.of(WORD.findall(text.lower())), 3)
+            own = int.from_bytes(blake2b(text.lower().encode(), digest_size=8).digest(), "little", signed=True)
+            signs.append(int(windows.min().astype(np.int64)) if len(windows) else own)
         yield batch.append_column("sign", pa.array(signs, pa.int64()))
 
 

@@ -14,7 +14,7 @@ from popflow.llm.passages import chains, shared_passages
 from popflow.llm.sharding import even_shards
 from popflow.llm.similarity_join import near_copies
 from popflow.llm.token_counts import count_tokens
-from popflow.llm.toxicity import ToxicityModel, fit_toxicity, score_documents, segments
+from popflow.llm.toxicity import ToxicityModel, fit_toxicity, learnable, score_documents, segments
 from popflow.llm.url_rules import judge_urls
 
 ODD = [None, "", " \t\n", "a", "Été 12 km² x​", "it's <|endoftext|> 's", "long " * 5000, "same text", "same text"]
@@ -224,3 +224,13 @@ def test_empty_tables(odd):
     for operator in (exact_copies, near_copies, count_tokens, pack_documents, license_passages, shared_passages):
         assert operator(none).count() == 0
     assert even_shards(none, 3).count() == 0
+
+
+def test_short_texts_keep_their_own_labels(spark):
+    """Made-up texts of one or two words: equal ones are one witness, different ones never share a label."""
+    texts = [f"bad{i}" if i % 2 else f"fine {i}" for i in range(60)] + ["bad1", "", "!"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(7)
+    labels = spark.createDataFrame([(i, int(t.startswith("bad"))) for i, t in enumerate(texts)], "doc_id long, toxic int")
+    learned = [(r["text"], r["label"]) for r in learnable(docs, labels).collect()]
+    assert len(learned) == len(set(learned)) > 40
+    assert all(label == text.startswith("bad") for text, label in learned)
