@@ -1,9 +1,9 @@
 """Licence notices in documents, by the Dice coefficient of word bigrams.
 
-Texts are cut at sentence ends and line ends, and each piece is compared with the templates whose size
-allows the wanted coefficient. Two sets of a and b bigrams reach at most 2 * min(a, b) / (a + b), so a piece
-is only compared with templates of nearly its size, and most prose is dropped by its word count alone. Only
-built-in functions run and nothing is shuffled.
+A text is read as its lower-case words, so line ends, comment marks and punctuation don't matter. Two sets of a and b
+bigrams reach at most 2 * min(a, b) / (a + b), so a template is only looked for in texts that hold enough of its bigrams.
+There, one scan over the shared bigrams finds the passages that can reach the wanted coefficient, each as long as it has to
+be. Only built-in functions run, and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -13,70 +13,119 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from popflow.llm.license_texts import NOTICES
 from popflow.sources.tables import read_table
 
-#: Usual one-sentence licence notices by SPDX identifier.
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("MIT", "Released under the MIT License."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-)
 
+def notice_pairs(text: str) -> list[str]:
+    """Distinct bigrams of lower-case words of ASCII letters and digits, as the scan reads them."""
+    words = re.findall("[a-z0-9]+", text.lower())
+    return sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
 
-def notice_words(text: str) -> list[str]:
-    """Lower-case words of ASCII letters and digits, as the scan reads them."""
-    return re.findall("[a-z0-9]+", text.lower())
 
+def fewest_shared(size: int, percent: int) -> int:
+    """Fewest bigrams that a passage shares with a template of ``size`` bigrams if they agree to ``percent``."""
+    return -(-size * percent // (200 - percent))
 
-def size_bounds(size: int, percent: int) -> tuple[int, int]:
-    """Fewest and most bigrams of a piece that can reach ``percent`` with a template of ``size`` bigrams."""
-    return -(-size * percent // (200 - percent)), size * (200 - percent) // percent
 
+def _kept(value: Column, name: str) -> Column:
+    """A column that is computed once: Spark would compute it anew wherever a later expression names it."""
+    return F.explode(F.array(value)).alias(name)
 
-def _template(name: str, text: str, percent: int) -> Column:
-    words = notice_words(text)
-    pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
-    low, high = size_bounds(len(pairs), percent)
-    return F.struct(
-        F.lit(name).alias("license"), F.array(*map(F.lit, pairs)).alias("pairs"), F.lit(low).alias("low"), F.lit(high).alias("high")
-    )
+
+def _pair(at: Column) -> Column:
+    return F.concat(F.get("words", at), F.lit(" "), F.get("words", at + 1))
+
+
+def _spans(template: Column, percent: int) -> Column:
+    """First and last bigram of the passages of a text that may agree with a template.
+
+    A passage of b bigrams that shares s of the template's a agrees to p percent if 200 s - p b >= p a. So each shared
+    bigram adds 200 - p, every other one takes p, and passages are where the sum rises to p a. No such passage holds a
+    fall of more than (200 - 2 p) a, so a passage ends there.
+    """
+    size = F.size(template["pairs"])
+    found = lambda s: F.when(s["peak"] >= size * percent, F.concat(s["found"], F.array(F.struct(s["first"], s["end"])))).otherwise(s["found"])
+
+    def step(s: Column, hit: Column) -> Column:
+        at, cooled = hit["at"], s["total"] - (hit["at"] - s["last"] - 1) * percent
+        anew = (cooled <= 0) | (s["peak"] - cooled > size * (200 - 2 * percent))
+        total = F.when(anew, 200 - percent).otherwise(cooled + 200 - percent)
+        higher = anew | (total > s["peak"])
+        following = F.struct(
+            total.alias("total"),
+            F.when(anew, at).otherwise(s["first"]).alias("first"),
+            F.when(higher, total).otherwise(s["peak"]).alias("peak"),
+            F.when(higher, at).otherwise(s["end"]).alias("end"),
+            at.alias("last"),
+            F.when(anew, found(s)).otherwise(s["found"]).alias("found"),
+        )
+        return F.when(F.array_contains(template["pairs"], hit["pair"]), following).otherwise(s)
+
+    kind = "struct<total: bigint, first: int, peak: bigint, end: int, last: int, found: array<struct<first: int, end: int>>>"
+    start = F.struct(F.lit(0), F.lit(0), F.lit(0), F.lit(0), F.lit(-1), F.array()).cast(kind)
+    return F.aggregate("hits", start, lambda s, hit: step(s, hit).cast(kind), found)
 
 
 def license_passages(
     docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, id_col: str = "doc_id", text_col: str = "text", percent: int = 80
 ) -> DataFrame:
-    """Passages whose bigrams agree with a notice to ``percent`` or more: id, ``piece``, ``license``, ``dice``, ``passage``.
+    """Passages that agree with a notice to ``percent`` or more: id, ``license``, ``dice``, ``first_word``, ``n_words``, ``passage``.
 
-    ``piece`` counts the text's sentences and lines from 0. A passage gets the best template, at equal
-    coefficients the first by name. Null and empty texts have none; repeated rows give repeated passages.
+    ``passage`` holds the lower-case words, counted from 0. Copies of a notice right after one another are one passage.
+    Where passages overlap, the one that shares most bigrams with its notice stays, then the one with the highest
+    coefficient, then the first licence by name. Null and empty texts and empty tables have none; repeated rows give
+    repeated passages; other columns are ignored.
     """
-    templates = F.array(*(_template(name, text, percent) for name, text in notices))
-    sizes = [size_bounds(len({*zip(w, w[1:], strict=False)}), percent) for w in (notice_words(text) for _, text in notices)]
-    least, most = min(s[0] for s in sizes), max(s[1] for s in sizes)
-    pieces = F.split(text_col, r"(?<=[.!?])\s+|\n")
-    words = F.filter(F.split(F.lower("passage"), "[^a-z0-9]+"), lambda w: w != "")
-    following = F.slice("words", 2, F.size("words"))
-    pairs = F.array_distinct(F.filter(F.zip_with("words", following, lambda a, b: F.concat(a, F.lit(" "), b)), lambda p: p.isNotNull()))
-    cut = docs.select(F.col(id_col).alias("id"), F.posexplode(pieces).alias("piece", "passage"))
-    # Exploding one value keeps Spark from computing it anew wherever a later expression names it.
-    cut = cut.select("*", F.explode(F.array(words)).alias("words")).where(F.size("words") > least)
-    cut = cut.select("id", "piece", "passage", F.explode(F.array(pairs)).alias("pairs")).where(F.size("pairs").between(least, most))
-    near = F.filter(templates, lambda t: F.size("pairs").between(t["low"], t["high"]))
-    scored = F.transform(
-        near,
-        lambda t: F.struct(
-            (-2.0 * F.size(F.array_intersect(F.col("pairs"), t["pairs"])) / (F.size("pairs") + F.size(t["pairs"]))).alias("less"),
-            t["license"].alias("license"),
-        ),
+    listed = [(name, notice_pairs(text)) for name, text in notices]
+    template = lambda name, pairs: F.struct(
+        F.lit(name).alias("license"), F.split(F.lit("|".join(pairs)), r"\|").alias("pairs"), F.lit(fewest_shared(len(pairs), percent)).alias("fewest")
+    )
+    templates = F.array(*(template(*t) for t in listed))
+    fewest = min(fewest_shared(len(pairs), percent) for _, pairs in listed)
+    known = sorted({pair for _, pairs in listed for pair in pairs})
+
+    words = F.array_remove(F.split(F.lower(F.col(text_col)), "[^a-z0-9]+"), "")
+    texts = docs.select(F.col(id_col).alias("id"), _kept(words, "words")).where(F.size("words") > fewest)
+    places = F.filter(F.sequence(F.lit(0), F.size("words") - 2), lambda i: _pair(i).isin(known))
+    texts = texts.select("id", "words", _kept(places, "places")).where(F.size("places") >= fewest)
+    texts = texts.select("id", "words", _kept(F.transform("places", lambda i: F.struct(i.alias("at"), _pair(i).alias("pair"))), "hits"))
+    near = F.filter(templates, lambda t: F.size(F.array_intersect(F.col("hits.pair"), t["pairs"])) >= t["fewest"])
+    spans = texts.select("id", "words", "hits", F.explode(F.array(near)).alias("near")).where(F.size("near") > 0)
+
+    def passages(t: Column) -> Column:
+        """Passages of one template with their exact coefficient; ends are also tried at the template's own length."""
+        size = F.size(t["pairs"])
+
+        def measured(first: Column, end: Column) -> Column:
+            held = F.array_distinct(F.transform(F.sequence(first, end), _pair))
+            shared = F.size(F.array_intersect(held, t["pairs"]))
+            return F.struct((2.0 * shared / (size + F.size(held))).alias("dice"), shared.alias("shared"), first.alias("first"), end.alias("end"))
+
+        tried = lambda s: F.array_max(
+            F.array(
+                measured(s["first"], s["end"]),
+                measured(F.greatest(s["first"], s["end"] - size + 1), s["end"]),
+                measured(s["first"], F.least(s["end"], s["first"] + size - 1)),
+            )
+        )
+        return F.transform(_spans(t, percent), lambda s: F.struct(tried(s).alias("span"), t["license"].alias("license")))
+
+    found = spans.select("id", "words", _kept(F.flatten(F.transform("near", passages)), "found"))
+    found = found.select("id", "words", _kept(F.filter("found", lambda p: p["span"]["dice"] >= percent / 100), "found"))
+    worth = lambda p: F.struct(-p["span"]["shared"], -p["span"]["dice"], p["license"], p["span"]["first"])
+    beaten = lambda p: F.exists(
+        "found", lambda o: (o["span"]["first"] <= p["span"]["end"]) & (o["span"]["end"] >= p["span"]["first"]) & (worth(o) < worth(p))
     )
-    found = cut.withColumn("best", F.array_min(scored)).where(F.col("best.less") <= -percent / 100)
-    return found.select(
-        F.col("id").alias(id_col), "piece", F.col("best.license").alias("license"), (-F.col("best.less")).alias("dice"), "passage"
+    best = found.select("id", "words", F.explode(F.filter("found", lambda p: ~beaten(p))).alias("p"))
+    n_words = F.col("p.span.end") - F.col("p.span.first") + 2
+    return best.select(
+        F.col("id").alias(id_col),
+        F.col("p.license").alias("license"),
+        F.col("p.span.dice").alias("dice"),
+        F.col("p.span.first").alias("first_word"),
+        n_words.alias("n_words"),
+        F.array_join(F.slice("words", F.col("p.span.first") + 1, n_words), " ").alias("passage"),
     )
 
 
