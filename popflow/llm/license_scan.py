@@ -18,9 +18,9 @@ from popflow.sources.tables import read_table
 
 
 def notice_pairs(text: str) -> list[str]:
-    """Distinct bigrams of lower-case words of ASCII letters and digits, as the scan reads them."""
+    """Bigrams of lower-case words of ASCII letters and digits in their order, as the scan reads them."""
     words = re.findall("[a-z0-9]+", text.lower())
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:], strict=False)})
+    return [f"{a} {b}" for a, b in zip(words, words[1:], strict=False)]
 
 
 def fewest_shared(size: int, percent: int) -> int:
@@ -77,13 +77,16 @@ def license_passages(
     coefficient, then the first licence by name. Null and empty texts and empty tables have none; repeated rows give
     repeated passages; other columns are ignored.
     """
-    listed = [(name, notice_pairs(text)) for name, text in notices]
-    template = lambda name, pairs: F.struct(
-        F.lit(name).alias("license"), F.split(F.lit("|".join(pairs)), r"\|").alias("pairs"), F.lit(fewest_shared(len(pairs), percent)).alias("fewest")
+    listed = [(name, sorted(set(notice_pairs(text))), len(notice_pairs(text))) for name, text in notices]
+    template = lambda name, pairs, length: F.struct(
+        F.lit(name).alias("license"),
+        F.split(F.lit("|".join(pairs)), r"\|").alias("pairs"),
+        F.lit(length).alias("length"),
+        F.lit(fewest_shared(len(pairs), percent)).alias("fewest"),
     )
     templates = F.array(*(template(*t) for t in listed))
-    fewest = min(fewest_shared(len(pairs), percent) for _, pairs in listed)
-    known = sorted({pair for _, pairs in listed for pair in pairs})
+    fewest = min(fewest_shared(len(pairs), percent) for _, pairs, _ in listed)
+    known = sorted({pair for _, pairs, _ in listed for pair in pairs})
 
     words = F.array_remove(F.split(F.lower(F.col(text_col)), "[^a-z0-9]+"), "")
     texts = docs.select(F.col(id_col).alias("id"), _kept(words, "words")).where(F.size("words") > fewest)
@@ -105,8 +108,8 @@ def license_passages(
         tried = lambda s: F.array_max(
             F.array(
                 measured(s["first"], s["end"]),
-                measured(F.greatest(s["first"], s["end"] - size + 1), s["end"]),
-                measured(s["first"], F.least(s["end"], s["first"] + size - 1)),
+                measured(F.greatest(s["first"], s["end"] - t["length"] + 1), s["end"]),
+                measured(s["first"], F.least(s["end"], s["first"] + t["length"] - 1)),
             )
         )
         return F.transform(_spans(t, percent), lambda s: F.struct(tried(s).alias("span"), t["license"].alias("license")))

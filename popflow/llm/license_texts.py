@@ -86,9 +86,11 @@ TEXTS = (
     ("Apache-2.0", _APACHE_HEADER),
     ("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER),
     ("BSD-3-Clause", _BSD_CONDITIONS + _BSD_NAMES + _BSD_DISCLAIMER),
+    ("GPL-1.0-or-later", _gnu_header("program", "GNU General Public License", "1")),
     ("GPL-2.0-or-later", _gnu_header("program", "GNU General Public License", "2")),
     ("GPL-3.0-or-later", _gnu_header("program", "GNU General Public License", "3")),
     ("ISC", _ISC),
+    ("LGPL-2.0-or-later", _gnu_header("library", "GNU Library General Public License", "2")),
     ("LGPL-2.1-or-later", _gnu_header("library", "GNU Lesser General Public License", "2.1")),
     ("LGPL-3.0-or-later", _gnu_header("library", "GNU Lesser General Public License", "3")),
     ("MIT", _MIT),

@@ -41,8 +41,10 @@ def test_changed_notices_odd_texts_and_prose(spark):
         "a",
         "Released under the MIT License.",
         "Released under the MIT License.",
+        dict(TEXTS)["GPL-3.0-or-later"] + "You should have received a copy of the GNU General Public License along with this program.",
     ]
-    assert found(spark, texts) == [(0, "BSD-3-Clause"), *((i, "MIT") for i in (1, 2, 2, 3, 4, 7, 11, 12))]
+    expected = [(0, "BSD-3-Clause"), *((i, "MIT") for i in (1, 2, 2, 3, 4, 7, 11, 12)), (13, "GPL-3.0-or-later")]
+    assert found(spark, texts) == expected
     assert found(spark, []) == []
 
 
