@@ -39,6 +39,9 @@ from popflow.sources.tables import (
 )
 
 PERIOD = "attribute_period"
+#: Size of the extract files that one micro-batch takes. Every merge rewrites the months it touches, so many small
+#: batches would write the whole table again and again.
+BATCH_BYTES = 1 << 30
 
 
 def read_curated(spark: SparkSession, target: str) -> DataFrame:
@@ -107,12 +110,13 @@ def merge_snapshots(
     return periods
 
 
-def _stream_source(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
-    return (
-        spark.readStream.schema(SNAPSHOT_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+def _stream_source(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
+    source = spark.readStream.schema(SNAPSHOT_SCHEMA)
+    if files_per_batch is None:
+        source = source.option("maxBytesPerTrigger", BATCH_BYTES)
+    else:
+        source = source.option("maxFilesPerTrigger", files_per_batch)
+    return source.parquet(landing)
 
 
 def _run(query_builder, checkpoint: str, available_now: bool):
@@ -130,13 +134,14 @@ def stream_snapshots(
     target: str,
     checkpoint: str,
     quarantine: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ):
     """Merge extract files arriving under ``landing`` (a folder or glob) into the curated table.
 
     With ``available_now`` the job processes what has arrived and stops; otherwise it keeps running.
-    Restarting with the same ``checkpoint`` resumes after the last committed micro-batch.
+    Restarting with the same ``checkpoint`` resumes after the last committed micro-batch. A micro-batch takes
+    ``BATCH_BYTES`` of files, or ``files_per_batch`` files if given.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -191,14 +196,15 @@ def stream_monthly_series(
     series_target: str,
     checkpoint: str,
     months: int = 12,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     quarantine: str | None = None,
 ):
     """Keep the curated snapshots and the rolling monthly event series current as extracts arrive.
 
     Each micro-batch is merged into the curated table; then every month whose t1 or t0 side it
-    touched is recomputed from the curated table and replaced in the series table.
+    touched is recomputed from the curated table and replaced in the series table. Micro-batches are as large as
+    those of ``stream_snapshots``.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:

@@ -68,6 +68,17 @@ def test_stream_restart_from_checkpoint_accepts_late_files(spark, tmp_path):
     assert rows_of(upsert.read_curated(spark, target)) == expected
 
 
+def test_small_files_that_arrived_together_are_merged_at_once(spark, tmp_path, monkeypatch):
+    landing, merged, merge = str(tmp_path / "landing"), [], upsert.merge_snapshots
+    spark.createDataFrame(EARLY + LATE, SNAP_SCHEMA).repartition(7).write.parquet(landing)
+    monkeypatch.setattr(upsert, "merge_snapshots", lambda *a, **k: merged.append(merge(*a, **k)))
+    target = str(tmp_path / "curated")
+    upsert.stream_snapshots(spark, landing, target, str(tmp_path / "ckpt"))
+    assert len(merged) == 1
+    expected = rows_of(curation.curate_snapshots(spark.createDataFrame(EARLY + LATE, SNAP_SCHEMA)))
+    assert rows_of(upsert.read_curated(spark, target)) == expected
+
+
 def test_stream_series_revises_months_when_late_rows_land(spark, tmp_path):
     from popflow.operators.registry import monthly_migration_series
 
