@@ -99,3 +99,12 @@ def test_stream_series_revises_months_when_late_rows_land(spark, tmp_path):
     allrows = spark.createDataFrame(t0 + t1 + late, SNAP_SCHEMA)
     want = sorted(tuple(r) for r in monthly_migration_series(allrows, deaths, 12).collect())
     assert got == want
+
+
+def test_series_is_refreshed_once_for_small_files_that_arrived_together(spark, tmp_path, monkeypatch):
+    landing, deaths, refreshed, refresh = str(tmp_path / "landing"), str(tmp_path / "deaths"), [], upsert.refresh_series
+    spark.createDataFrame([], "person_id bigint, death_date date, registered_at timestamp").write.parquet(deaths)
+    spark.createDataFrame(EARLY + LATE, SNAP_SCHEMA).repartition(7).write.parquet(landing)
+    monkeypatch.setattr(upsert, "refresh_series", lambda *a: refreshed.append(refresh(*a)))
+    upsert.stream_monthly_series(spark, landing, deaths, str(tmp_path / "curated"), str(tmp_path / "series"), str(tmp_path / "ckpt"))
+    assert len(refreshed) == 1
