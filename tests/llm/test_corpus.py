@@ -145,6 +145,17 @@ def test_passages_made_of_parts_of_earlier_documents(spark):
     assert found == {pair: 70 for i in range(2, 48, 4) for pair in ((i, i + 1), (i + 1, i))}
 
 
+def test_passages_whose_every_part_stands_in_an_earlier_document(spark):
+    rng, texts = random.Random(9), []
+    for _ in range(12):
+        whole = prose(rng, 60, 10**6)
+        for held in (*(whole[i : i + 30] for i in (0, 10, 20, 30)), whole, whole):
+            texts.append(" ".join(prose(rng, 60, 10**6) + held + prose(rng, 60, 10**6)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r["doc_id"], r["other_id"]): r["n_words"] for r in shared_passages(docs).collect()}
+    assert found == {pair: 60 for i in range(4, 72, 6) for pair in ((i, i + 1), (i + 1, i))}
+
+
 def test_passages_with_every_eighth_word_changed(spark):
     rng, texts = random.Random(6), []
     for _ in range(20):
