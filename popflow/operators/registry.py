@@ -12,6 +12,7 @@ movement rows yields every cell, and the snapshots are scanned and shuffled by p
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from popflow.operators.movements import (
     attach_site_status,
     movements_from_pairs,
     paired_months,
+    paired_curated_months,
     paired_months_all,
     person_movements,
 )
@@ -263,7 +265,18 @@ def registry_balance_check(
 
 def monthly_migration_series(snapshots: DataFrame, deaths: DataFrame, months: int = 12, t1_months: DataFrame | None = None) -> DataFrame:
     """Registry events per area for every month t1 that has a snapshot ``months`` earlier."""
-    moves = movements_from_pairs(paired_months_all(snapshots, months, t1_months), deaths, 0)
+    return _monthly_events(movements_from_pairs(paired_months_all(snapshots, months, t1_months), deaths, 0))
+
+
+def curated_migration_series(curated: DataFrame, deaths: DataFrame, t1s: Iterable[dt.date], months: int = 12) -> DataFrame:
+    """``monthly_migration_series`` of the months ``t1s``, over curated snapshots."""
+    unused = {c: F.lit(None).cast(curated.schema[c].dataType) for c in ("practice_code", "age", "state_name")}
+    pairs = paired_curated_months(curated.withColumns(unused), t1s, months)
+    stayed = F.coalesce(F.col("r0.area") == F.col("r1.area"), F.lit(False))  # most people, and no event
+    return _monthly_events(movements_from_pairs(pairs.where(~stayed), deaths, 0))
+
+
+def _monthly_events(moves: DataFrame) -> DataFrame:
     flows = moves.where(F.col("status") != "stayer").withColumn("event", status_to_event("status"))
     return flows.groupBy("t1", "area", "event").agg(F.count(F.lit(1)).alias("num_people"))
 

@@ -104,7 +104,8 @@ def merge_snapshots(
     if path_exists(spark, target):
         existing = read_curated(spark, target).where(F.col(PERIOD).isin(periods))
         rows = existing.unionByName(rows)
-    write_table(curate_snapshots(rows), pending_folder(target))
+    # Few rows repeat, so they are brought together first and sorted once, not before the shuffle as well.
+    write_table(curate_snapshots(rows.repartition("person_id", PERIOD)), pending_folder(target))
     replace_pending(spark, target)
     remove_folder(spark, pending_folder(target))
     return periods
@@ -170,13 +171,13 @@ def refresh_series(
     Each month also gets a row without an area. It replaces the month's old rows even when none are left,
     and ``read_series`` leaves it out.
     """
-    from popflow.operators.registry import monthly_migration_series
+    from popflow.operators.registry import curated_migration_series
 
     if not t1s:
         return
     curated = read_curated(spark, curated_target)
     wanted = spark.createDataFrame([(t,) for t in t1s], "t1 date")
-    series = monthly_migration_series(curated, deaths, months, t1_months=wanted)
+    series = curated_migration_series(curated, deaths, t1s, months)
     series = series.select("t1", "area", "event", F.col("num_people").cast("long").alias("num_people"))
     marks = wanted.selectExpr("t1", "cast(null as string) as area", "cast(null as string) as event", "cast(null as bigint) as num_people")
     write_table(series.unionByName(marks), series_target, ("t1",), replace="partitions")

@@ -101,6 +101,24 @@ def test_stream_series_revises_months_when_late_rows_land(spark, tmp_path):
     assert got == want
 
 
+def test_series_of_curated_months_is_counted_without_sorting_snapshots_again(spark):
+    from popflow.operators.registry import curated_migration_series, monthly_migration_series
+
+    def seen(period, person, area, born=D(1980, 1, 1)):
+        return (period, person, area, "P1", born, 40, "CS1", TS(2023, 6, 5))
+
+    before, after, other = D(2022, 1, 1), D(2023, 1, 1), D(2023, 2, 1)
+    # Made-up people: one stays, moves, leaves, dies, arrives and is born; one has no area and one no id.
+    rows = [seen(before, p, "X") for p in (1, 2, 3, 4, None)] + [seen(before, 7, None), seen(other, 8, "X")]
+    rows += [seen(after, 1, "X"), seen(after, 2, "Y"), seen(after, 5, "X"), seen(after, 6, "X", D(2022, 5, 1)), seen(after, 7, None), seen(after, None, "X")]
+    curated = spark.createDataFrame(rows, SNAP_SCHEMA)
+    deaths = spark.createDataFrame([(4, D(2022, 7, 1))], "person_id bigint, death_date date")
+    series = curated_migration_series(curated, deaths, [before, after, other])
+    assert sorted(map(str, series.collect())) == sorted(map(str, monthly_migration_series(curated, deaths).collect()))
+    assert {r["event"] for r in series.collect()} == {"immigrations", "emigrations", "births", "deaths"}
+    assert "SortAggregate" not in series._jdf.queryExecution().toString()
+
+
 def test_series_is_refreshed_once_for_small_files_that_arrived_together(spark, tmp_path, monkeypatch):
     landing, deaths, refreshed, refresh = str(tmp_path / "landing"), str(tmp_path / "deaths"), [], upsert.refresh_series
     spark.createDataFrame([], "person_id bigint, death_date date, registered_at timestamp").write.parquet(deaths)
