@@ -147,35 +147,43 @@ def differing_bits(one: bytes, other: bytes) -> int:
     return int(np.bitwise_count(a ^ b).sum())
 
 
+def wide_sketches(texts: DataFrame, words: int) -> DataFrame:
+    """``id``, ``n`` (set size) and ``wide`` sketch of each ``text``."""
+
+    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = WordCodes()
+        for batch in batches:
+            sets = [shingle_set(t.as_py() or "", words, codes) for t in batch["text"]]
+            columns = [batch["id"], pa.array(map(len, sets), pa.int64()), pa.array(map(wide_sketch, sets), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n", "wide"])
+
+    return texts.mapInArrow(sketches, "id long, n long, wide binary")
+
+
 def whole_sets(texts: DataFrame, words: int) -> DataFrame:
-    """``id``, ``elements`` and ``wide`` sketch of each ``text``."""
+    """``id`` and ``elements`` of each ``text``."""
 
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
         for batch in batches:
-            sets = [shingle_set(t.as_py() or "", words, codes) for t in batch["text"]]
-            columns = [batch["id"], list_column(sets), pa.array(map(len, sets), pa.int64()), pa.array(map(wide_sketch, sets), pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "elements", "n", "wide"])
+            yield pa.RecordBatch.from_arrays([batch["id"], list_column(shingle_set(t.as_py() or "", words, codes) for t in batch["text"])], ["id", "elements"])
 
-    return texts.mapInArrow(elements, "id long, elements array<long>, n long, wide binary")
+    return texts.mapInArrow(elements, "id long, elements array<long>")
 
 
-def may_be_similar(percent: int) -> Column:
-    """Whether sets ``x`` and ``y`` in different groups can be similar by their sizes and sketches."""
-    bits = sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH)), F.lit(0))
-    total = F.col("x.n") + F.col("y.n")
-    return (
-        (F.col("x.component") != F.col("y.component"))
-        & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
-        & (bits * (100 + percent) <= total * (100 - percent))
-    )
+def sizes_allow(percent: int) -> Column:
+    """Whether sets ``x`` and ``y`` are in different groups and can be similar by their sizes."""
+    return (F.col("x.component") != F.col("y.component")) & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+
 
+def sketches_allow(percent: int) -> Column:
+    """Whether sets ``x`` and ``y`` can be similar by their parity sketches."""
+    bits = sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(SKETCH)), F.lit(0))
+    return bits * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a``-``b`` whose sets reach the similarity.
 
-    Whole sets are moved only for pairs that their wide sketches leave open.
-    """
+def close_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a``-``b`` whose wide sketches allow the similarity."""
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,18 +191,30 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             held = [differing_bits(x, y) * (100 + percent) <= n * (100 - percent) for x, y, n in zip(a, b, total, strict=True)]
             yield batch.select(["a", "b"]).filter(pa.array(held, pa.bool_()))
 
-    def sides(rows: DataFrame, column: str, *more: str) -> DataFrame:
-        for name in ("b", "a"):
-            rows = rows.join(sets.select(F.col("id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in (column, *more))), name)
-        return rows
+    both = with_sides(pairs, sketches, "wide", "n").select("a", "b", "a_wide", "b_wide", (F.col("a_n") + F.col("b_n")).alias("total"))
+    return both.mapInArrow(close, "a long, b long")
 
-    sketched = sides(pairs, "wide", "n").select("a", "b", "a_wide", "b_wide", (F.col("a_n") + F.col("b_n")).alias("total"))
-    both = sides(sketched.mapInArrow(close, "a long, b long"), "elements")
+
+def with_sides(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
+    """The pairs with ``columns`` of ``table`` for either side, as ``a_<column>`` and ``b_<column>``."""
+    for name in ("b", "a"):
+        pairs = pairs.join(table.select(F.col("id").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in columns)), name)
+    return pairs
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> WorkTable:
+    """Those of the pairs ``a``-``b`` whose sets reach the similarity; only their own sets are made and moved."""
+    ids = save(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "ids")
+    sets = save(whole_sets(texts.join(ids.rows, "id", "left_semi").dropDuplicates(["id"]), words), "elements")
     shared = F.size(F.array_intersect("a_elements", "b_elements"))
-    return both.where(100 * shared >= percent * (F.size("a_elements") + F.size("b_elements") - shared)).select("a", "b")
+    enough = 100 * shared >= percent * (F.size("a_elements") + F.size("b_elements") - shared)
+    found = save(with_sides(pairs, sets.rows, "elements").where(enough).select("a", "b"), "links")
+    for table in (ids, sets):
+        table.drop()
+    return found
 
 
-def link_groups(members: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def link_groups(members: DataFrame, nodes: DataFrame, sketches: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """``id`` and ``component`` of the sets that are linked to others.
 
     ``members`` are the lists (``key``, ``id``), ``nodes`` the sets (``id``, ``n``, ``sketch``).
@@ -207,29 +227,40 @@ def link_groups(members: DataFrame, nodes: DataFrame, sets: DataFrame, percent:
         label = nodes.withColumn("component", F.col("id")) if groups is None else nodes.join(
             groups.rows.withColumnRenamed("node", "id"), "id", "left"
         ).withColumn("component", F.coalesce("component", "id"))
-        lists = save(members.join(label, "id"), "lists")
+        lists = save(members.join(label.drop("sketch"), "id"), "lists")
         per_group = lists.rows.groupBy("key", "component").agg(F.count("*").alias("n"))
         count = F.sum("n").cast("double")
         per_list = per_group.groupBy("key").agg(((count * count - F.sum(F.col("n").cast("double") * F.col("n"))) / 2).alias("open")).where("open > 0")
         open_pairs = per_list.agg(F.coalesce(F.sum("open"), F.lit(0.0))).first()[0]
-        full = open_pairs <= FULL_SCAN * entries or open_pairs > 0.8 * open_before
+        # Pairs within groups of copies are as many as the square of their sizes, so the groups are found first.
+        full = not open_pairs or (groups is not None and (open_pairs <= FULL_SCAN * entries or open_pairs > 0.8 * open_before))
         open_before = open_pairs
         if open_pairs:
             rows = lists.rows.join(per_list.select("key"), "key")
+            met = (F.col("x.key") == F.col("y.key")) & sizes_allow(percent)
             if full:
-                pairs = rows.alias("x").join(rows.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id")) & may_be_similar(percent))
+                rows = rows.join(nodes.select("id", "sketch"), "id")
+                pairs = rows.alias("x").join(rows.alias("y"), met & (F.col("x.id") < F.col("y.id")) & sketches_allow(percent))
             else:
                 # The document with the most shared keys has the fewest changes of its own.
-                central = rows.groupBy("key").agg(F.max(F.struct("weight", (-F.col("id")).alias("order"), "id", "n", "sketch", "component")).alias("best"))
+                central = rows.groupBy("key").agg(F.max(F.struct("weight", (-F.col("id")).alias("order"), "id", "n", "component")).alias("best"))
                 central = central.select("key", "best.*")
-                pairs = central.alias("x").join(rows.alias("y"), (F.col("x.key") == F.col("y.key")) & may_be_similar(percent))
-            pairs = pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
-            found = save(similar_pairs(pairs, sets, percent), "links")
+                pairs = central.alias("x").join(rows.alias("y"), met)  # few for each document, so sketches follow later
+            close = close_pairs(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), sketches, percent)
+            if not full:  # one link takes a document into a group; lists that this leaves open are scanned again
+                close = close.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+            near = save(close, "close")
+            found = similar_pairs(near.rows, texts, words, percent)
+            near.drop()
             tables.append(found)
             links = found.rows if links is None else links.unionByName(found.rows)
             if groups:
                 groups.drop()
             groups = components(links)
+            if not full:  # a list within one group stays so
+                still = save(rows.select("key", "id"), "members")
+                tables.append(still)
+                members = still.rows
         lists.drop()
         free_shuffles(nodes.sparkSession)
         if full:
@@ -264,11 +295,11 @@ def near_copies(
     described.drop()
     del met, entries
     free_shuffles(docs.sparkSession)
-    sets = save(whole_sets(texts.join(listed.rows, "id", "left_semi").dropDuplicates(["id"]), words), "elements")
-    groups = link_groups(members.rows, nodes.rows, sets.rows, percent)
+    sketches = save(wide_sketches(texts.join(listed.rows, "id", "left_semi"), words).dropDuplicates(["id"]), "sketches")
+    groups = link_groups(members.rows, nodes.rows, sketches.rows, texts, words, percent)
     labels = classes.join(groups.withColumnRenamed("id", "first"), "first", "left")
     labels = save(labels.select("same", F.coalesce("component", "first").alias("component")), "labels")
-    for table in (members, listed, nodes, sets):
+    for table in (members, listed, nodes, sketches):
         table.drop()
     return rows.rows.join(labels.rows, "same", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")

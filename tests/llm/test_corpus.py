@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from popflow.llm import tokens
+from popflow.llm import similarity_join, tokens
 from popflow.llm.decontamination import find_benchmark
 from popflow.llm.exact_dedup import exact_copies
 from popflow.llm.license_scan import license_passages
@@ -102,6 +102,21 @@ def test_near_copies_equal_brute_force(spark, odd, words, percent):
     assert found == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group, strict=True))}
 
 
+def test_pairs_of_near_copies_do_not_grow_with_the_square_of_their_group(spark, monkeypatch):
+    rng, compared, similar_pairs = random.Random(4), [], similarity_join.similar_pairs
+    base = prose(rng, 200)
+    texts = [(i, " ".join([*base[: 4 * i], "new", *base[4 * i + 1 :]])) for i in range(40)]
+
+    def counted(pairs, *more):
+        compared.append(pairs.count())
+        return similar_pairs(pairs, *more)
+
+    monkeypatch.setattr(similarity_join, "similar_pairs", counted)
+    found = near_copies(spark.createDataFrame(texts, "doc_id long, text string"), words=3, percent=90).collect()
+    assert {r["component_id"] for r in found} == {0}
+    assert sum(compared) < 2 * len(texts)
+
+
 def test_exact_copies_and_shards(odd):
     copies = {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in exact_copies(odd).collect()}
     assert copies[0] == (0, 2, True) and copies[1] == (0, 2, False) and copies[8] == (7, 2, False)
