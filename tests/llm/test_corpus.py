@@ -3,6 +3,8 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from popflow.llm import similarity_join, tokens
@@ -10,12 +12,13 @@ from popflow.llm.decontamination import find_benchmark
 from popflow.llm.exact_dedup import exact_copies
 from popflow.llm.license_scan import license_passages
 from popflow.llm.packing import pack_documents, plan
-from popflow.llm.passages import chains, shared_passages
+from popflow.llm.passages import COMMON, SAMPLE, SEED, TOGETHER, chains, match_common, parts, run_keys, shared_passages
 from popflow.llm.sharding import even_shards
 from popflow.llm.similarity_join import near_copies
 from popflow.llm.token_counts import count_tokens
 from popflow.llm.toxicity import ToxicityModel, fit_toxicity, learnable, score_documents, segments
 from popflow.llm.url_rules import judge_urls
+from popflow.llm.words import window_codes
 
 ODD = [None, "", " \t\n", "a", "Été 12 km² x​", "it's <|endoftext|> 's", "long " * 5000, "same text", "same text"]
 
@@ -149,6 +152,38 @@ def test_second_long_passage_is_one_chain():
     assert sorted(chains(first + second)) == [first, second]
 
 
+def test_runs_of_many_texts_at_once_are_those_of_each_text():
+    rng = np.random.default_rng(2)
+    sizes = np.array([0, 3, SEED, SEED + 1, SEED + 2, 0, SEED - 1, 90, SEED, 400, 1, 0])
+    codes = [rng.integers(0, 1 << 64, n, np.uint64) for n in sizes]
+    text, places, keys = run_keys(np.concatenate(codes), sizes, 48)
+    for i, own in enumerate(codes):
+        runs = window_codes(own, SEED).tolist()
+        near = [range(j, min(j + SAMPLE, len(runs))) for j in range(max(len(runs) - SAMPLE + 1, min(len(runs), 1)))]
+        assert places[text == i].tolist() == sorted({min(window, key=runs.__getitem__) for window in near})
+        alone = run_keys(own, sizes[i : i + 1], 48)
+        assert keys[text == i].tolist() == alone[2].tolist()
+    assert [len(column) for column in run_keys(codes[0], sizes[:1], 48)] == [0, 0, 0]
+
+
+def test_long_texts_are_worked_on_alone():
+    long = "a" * TOGETHER
+    texts = ["b", None, long, long, "c", "d", long[1:], "e"]
+    assert [(first, len(held)) for first, held in parts(pa.array(texts))] == [(0, 2), (2, 1), (3, 1), (4, 2), (6, 2)]
+    assert [text for _, held in parts(pa.array(texts)) for text in held] == [text or "" for text in texts]
+    assert [*parts(pa.array([], pa.string()))] == []
+
+
+def test_only_common_runs_are_matched_among_texts_read_together():
+    rare, often = 5 << 24, (5 | 1 << 30) << 24
+    keys, ids = np.array([rare] * 3 + [often] * (COMMON + 1)), np.arange(COMMON + 4)
+    found, own, places = match_common(keys, ids, ids)
+    assert own[found == rare].tolist() == [0, 1, 2]
+    assert own[found == often].tolist() == [3]
+    assert len(found) == 4 + 2 * COMMON
+    assert (own == places).all()
+
+
 def test_passages_made_of_parts_of_earlier_documents(spark):
     rng, texts = random.Random(5), []
     for _ in range(12):
